@@ -49,13 +49,18 @@ def has_letter(text) -> Column:
     return F.coalesce(_col(text).rlike(r"\p{L}"), F.lit(False))
 
 
-def ngrams(tokens, n: int, sep: str = "_") -> Column:
-    """Adjacent n-grams of a token array joined by ``sep``.
+def let(value, body) -> Column:
+    """``body(v)`` with ``v`` bound to the value of ``value``, computed once.
 
-    An array shorter than ``n`` yields an empty array (``sequence`` would
-    otherwise count downwards and produce a bogus shorter gram).
+    Catalyst does not share a sub-expression that is used inside a lambda,
+    so an array expression referenced at every position of a ``transform``
+    would be rebuilt per element.  Binding it as a lambda variable of a
+    one-element ``transform`` evaluates it a single time per row.
     """
-    t = _col(tokens)
+    return F.transform(F.array(_col(value)), body).getItem(0)
+
+
+def _ngrams_of(t: Column, n: int, sep: str) -> Column:
     if n == 1:
         return t
     grams = F.transform(F.sequence(F.lit(1), F.size(t) - n + 1),
@@ -63,10 +68,23 @@ def ngrams(tokens, n: int, sep: str = "_") -> Column:
     return F.when(F.size(t) >= n, grams).otherwise(F.array().cast("array<string>"))
 
 
+def ngrams(tokens, n: int, sep: str = "_") -> Column:
+    """Adjacent n-grams of a token array joined by ``sep``.
+
+    An array shorter than ``n`` yields an empty array (``sequence`` would
+    otherwise count downwards and produce a bogus shorter gram).
+    """
+    if n == 1:
+        return _col(tokens)
+    return let(tokens, lambda t: _ngrams_of(t, n, sep))
+
+
 def ngram_range(tokens, ns=(1, 2), sep: str = "_") -> Column:
     """Concatenation of the n-grams for every n in ``ns``."""
-    parts = [ngrams(tokens, n, sep) for n in ns]
-    return parts[0] if len(parts) == 1 else F.concat(*parts)
+    ns = list(ns)
+    if ns == [1]:
+        return _col(tokens)
+    return let(tokens, lambda t: F.concat(*[_ngrams_of(t, n, sep) for n in ns]))
 
 
 def upper_share(text) -> Column:

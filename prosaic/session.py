@@ -8,9 +8,11 @@ folder, and the setting is then filled in so later calls agree.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,32 @@ def cut_lineage(df, eager: bool = True):
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=eager)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of a local session.
+
+    Jobs that run Python on executors (stemming, annotators, per-partition
+    moment passes) pickle functions of this package by reference.  On a
+    cluster the package is shipped with ``--py-files``; a local session
+    started from another folder gets a zip of the package through
+    ``addPyFile``, once per context.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_prosaic_shipped", False):
+        return
+    sc._prosaic_shipped = True
+    if not (sc.master or "").startswith("local"):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    target = os.path.join(tempfile.mkdtemp(prefix="prosaic-lib-"), "prosaic.zip")
+    with open(target, "wb") as fh:
+        fh.write(buf.getvalue())
+    sc.addPyFile(target)

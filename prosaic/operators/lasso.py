@@ -91,45 +91,69 @@ def lambda_max(s: Standardised) -> float:
     return float(np.max(np.abs(s.cxy))) if s.cxy.size else 0.0
 
 
+def _objective(cov: np.ndarray, cxy: np.ndarray, z: np.ndarray, lam: float) -> float:
+    return float(0.5 * z @ cov @ z - cxy @ z + lam * np.abs(z).sum())
+
+
+def feature_sign(cov: np.ndarray, cxy: np.ndarray, lam: float, beta: np.ndarray, keep: np.ndarray,
+                 max_steps: int = 10000) -> np.ndarray:
+    """Exact minimiser of 0.5 b'Cb - c'b + lam |b|_1 by feature-sign search.
+
+    Active-set method (Lee, Battle, Raina and Ng, 2007): features whose
+    gradient breaks |g_j| <= lam join the active set with the sign that
+    lowers the objective; the quadratic on the active set with fixed signs
+    is solved exactly; a line search back to the first sign change keeps
+    every step a descent step and drops features that reach zero.  Warm
+    started from ``beta`` (the previous lambda), a step costs one solve of
+    the active block.
+    """
+    beta = beta.copy()
+    p = cxy.size
+    ridge = 1e-12 * max(float(np.max(np.diag(cov))) if p else 1.0, 1e-300)
+    solved = not beta.any()
+    for _ in range(max_steps):
+        grad = cov @ beta - cxy
+        viol = keep & (beta == 0.0) & (np.abs(grad) > lam * (1 + 1e-9))
+        act = beta != 0.0
+        if not viol.any() and solved:
+            return beta
+        idx = np.where(act | viol)[0]
+        theta = np.where(beta[idx] != 0.0, np.sign(beta[idx]), -np.sign(grad[idx]))
+        for _inner in range(max_steps):
+            block = cov[np.ix_(idx, idx)] + ridge * np.eye(idx.size)
+            target = np.linalg.solve(block, cxy[idx] - lam * theta)
+            x = beta[idx]
+            step = target - x
+            flips = np.where((np.sign(target) != theta) & (step != 0.0))[0]
+            ts = [1.0] + [float(t) for t in -x[flips] / step[flips] if 0.0 < t < 1.0]
+            sub_cov, sub_c = cov[np.ix_(idx, idx)], cxy[idx]
+            best_t = min(ts, key=lambda t: _objective(sub_cov, sub_c, x + t * step, lam))
+            z = x + best_t * step
+            if best_t < 1.0:
+                z[np.abs(x + best_t * step) <= 1e-14 * max(1.0, float(np.abs(x).max()))] = 0.0
+                crossing = flips[np.isclose(-x[flips] / step[flips], best_t, rtol=1e-12, atol=0.0)]
+                z[crossing] = 0.0
+            beta[idx] = z
+            if best_t == 1.0 and np.all(np.sign(z) == theta):
+                break
+            idx = idx[z != 0.0]
+            if idx.size == 0:
+                break
+            theta = np.sign(beta[idx])
+        solved = True
+    return beta
+
+
 def cd_path(s: Standardised, lambdas: np.ndarray, tol: float = 1e-7, max_iter: int = 300) -> np.ndarray:
     """Coefficients (standardised scale), one column per lambda, with warm starts.
 
-    Covariance updates: the gradient c - C b is kept up to date; inactive
-    features are checked in one vector operation and only the active set is
-    cycled.  A lambda is converged when no coordinate moves the objective by
-    more than ``tol`` times the variance of y (the glmnet criterion).
+    Each lambda is solved exactly by feature-sign search on the
+    correlation-scale covariance, starting from the previous solution.
     """
-    p = s.cxy.size
-    thresh = tol * max(s.yvar, 1e-300)
-    cols = np.ascontiguousarray(s.cov.T)
-    beta = np.zeros(p)
-    grad = s.cxy.copy()
-    diag = np.where(s.keep, np.diag(s.cov), 1.0)
-    diag = np.where(diag > 0, diag, 1.0)
-    out = np.zeros((p, len(lambdas)))
-    active: list[int] = []
+    beta = np.zeros(s.cxy.size)
+    out = np.zeros((s.cxy.size, len(lambdas)))
     for li, lam in enumerate(lambdas):
-        for _ in range(max_iter):
-            viol = np.where(s.keep & (beta == 0) & (np.abs(grad) > lam))[0]
-            active = sorted(set(active) | set(viol.tolist()))
-            if not active:
-                break
-            for _sweep in range(max_iter):
-                biggest = 0.0
-                for j in active:
-                    z = grad[j] + diag[j] * beta[j]
-                    new = np.sign(z) * max(abs(z) - lam, 0.0) / diag[j]
-                    delta = new - beta[j]
-                    if delta != 0.0:
-                        grad -= cols[j] * delta
-                        beta[j] = new
-                        biggest = max(biggest, diag[j] * delta * delta)
-                if biggest < thresh:
-                    break
-            viol = np.where(s.keep & (beta == 0) & (np.abs(grad) > lam * (1 + 1e-9)))[0]
-            if viol.size == 0:
-                break
-        active = [j for j in active if beta[j] != 0.0]
+        beta = feature_sign(s.cov, s.cxy, float(lam), beta, s.keep)
         out[:, li] = beta
     return out
 
@@ -183,8 +207,47 @@ def _truncate_path(s_all: Standardised, lambdas: np.ndarray, betas: np.ndarray,
     return len(lambdas)
 
 
+def _path_of(train: Moments, lambdas: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    s_tr = standardise(train)
+    bf = cd_path(s_tr, lambdas)
+    b0s, bs = zip(*[to_original(s_tr, bf[:, li]) for li in range(len(lambdas))])
+    return np.asarray(b0s), np.column_stack(bs)
+
+
+def fold_paths(trains: dict[int, Moments], lambdas: np.ndarray, spark=None) -> dict:
+    """Coefficient path of every fold's training moments, (intercepts, p x L) per fold.
+
+    With a session the folds are solved in parallel, one task per fold:
+    the moments (folds x p^2 numbers, bounded by the feature limit) are
+    broadcast and each task returns its fold's path.
+    """
+    if spark is None or len(trains) <= 1:
+        return {f: _path_of(m, lambdas) for f, m in trains.items()}
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    sc = spark.sparkContext
+    bc = sc.broadcast(trains)
+    lam = np.asarray(lambdas, dtype=np.float64)
+
+    def solve(batches):
+        for pdf in batches:
+            for f in pdf["fold"]:
+                b0s, bs = _path_of(bc.value[int(f)], lam)
+                yield pd.DataFrame({"fold": [int(f)], "b0": [b0s.tolist()], "b": [bs.ravel().tolist()]})
+
+    schema = T.StructType([T.StructField("fold", T.IntegerType()),
+                           T.StructField("b0", T.ArrayType(T.DoubleType())),
+                           T.StructField("b", T.ArrayType(T.DoubleType()))])
+    ids = spark.createDataFrame([(int(f),) for f in trains], "fold int").repartition(len(trains))
+    rows = ids.mapInPandas(solve, schema).collect()
+    bc.unpersist()
+    p = next(iter(trains.values())).sx.size
+    return {r["fold"]: (np.asarray(r["b0"]), np.asarray(r["b"]).reshape(p, len(lam))) for r in rows}
+
+
 def cv_lasso(folds: dict[int, Moments], nlambda: int = 100, ratio: float | None = None,
-             stop_dev: float = 1e-5, held_out_sse=None) -> LassoFit:
+             stop_dev: float = 1e-5, held_out_sse=None, spark=None) -> LassoFit:
     """Lasso path on all rows plus K-fold cross-validation from per-fold moments.
 
     The path stops early, as glmnet does, when the share of variance
@@ -204,15 +267,8 @@ def cv_lasso(folds: dict[int, Moments], nlambda: int = 100, ratio: float | None
     lambdas, betas = lambdas[:keep_l], betas[:, :keep_l]
     intercepts, coefs = zip(*[to_original(s_all, betas[:, i]) for i in range(keep_l)])
     coefs = np.column_stack(coefs)
-    paths = {}
-    for f, held in sorted(folds.items()):
-        train = total - held
-        if held.n <= 0 or train.n <= 1:
-            continue
-        s_tr = standardise(train)
-        bf = cd_path(s_tr, lambdas)
-        b0s, bs = zip(*[to_original(s_tr, bf[:, li]) for li in range(keep_l)])
-        paths[f] = (np.asarray(b0s), np.column_stack(bs))
+    trains = {f: total - held for f, held in sorted(folds.items()) if held.n > 0 and (total - held).n > 1}
+    paths = fold_paths(trains, lambdas, spark)
     if held_out_sse is None:
         sse = {f: np.array([mse(folds[f], b0[li], b[:, li]) * folds[f].n for li in range(keep_l)])
                for f, (b0, b) in paths.items()}

@@ -58,18 +58,23 @@ class TextRun:
 
 
 def fit_lasso_design(design: DataFrame, p: int, target: str = "y", nfolds: int = 10,
-                     nlambda: int = 100) -> tuple[ls.LassoFit, float, float]:
+                     nlambda: int = 100, clip: bool = True) -> tuple[ls.LassoFit, float, float]:
     """CV lasso on (fold, idx, val, target) rows; returns the fit and the label range.
 
-    Held-out predictions are clipped to the training label range before
-    their squared errors are taken, so a few extremely long documents
-    cannot dominate the choice of lambda.
+    With ``clip`` (the default) held-out predictions are clipped to the
+    training label range before their squared errors are taken, so a few
+    extremely long documents, whose raw counts give extreme predictions,
+    cannot make the empty model win the cross-validation; that costs one
+    more pass over the rows.  Without it the errors come straight from the
+    per-fold moments.
     """
     design = design.cache()
     lo, hi = design.agg(F.min(target), F.max(target)).first()
     grams = ls.fold_grams(design, p, [target])
     moments = {f: ls.moments_from_gram(a, p, 0) for f, a in grams.items()}
-    fit = ls.cv_lasso(moments, nlambda=nlambda, held_out_sse=ls.clipped_sse(design, lo, hi, target=target))
+    held_out = ls.clipped_sse(design, lo, hi, target=target) if clip else None
+    fit = ls.cv_lasso(moments, nlambda=nlambda, held_out_sse=held_out, spark=design.sparkSession)
+    design.unpersist()
     return fit, float(lo), float(hi)
 
 
@@ -92,14 +97,19 @@ def train_text_lasso(train: DataFrame, id_col: str, terms: Column, label: str, m
     return TextRun(vocab, p, fit, b0, coefs, n_train, lo, hi)
 
 
-def predict_text(run: TextRun, docs: DataFrame, id_col: str, terms: Column) -> DataFrame:
-    """(id, pred) for every document: intercept + sum of count * coefficient."""
+def predict_text(run: TextRun, docs: DataFrame, id_col: str, terms: Column, clip: bool = True) -> DataFrame:
+    """(id, pred) for every document: intercept + sum of count * coefficient.
+
+    With ``clip`` (the default, as in cross-validation) predictions are
+    limited to the training label range.
+    """
     counts = dfm.term_counts(docs, id_col, terms)
     score = counts.join(F.broadcast(run.coefs.select("term", "coef")), "term") \
         .groupBy(id_col).agg(F.sum(F.col("n") * F.col("coef")).alias("s"))
     raw = F.lit(run.intercept) + F.coalesce("s", F.lit(0.0))
-    return docs.select(id_col).join(score, id_col, "left").select(
-        id_col, F.least(F.greatest(raw, F.lit(run.lo)), F.lit(run.hi)).alias("pred"))
+    if clip:
+        raw = F.least(F.greatest(raw, F.lit(run.lo)), F.lit(run.hi))
+    return docs.select(id_col).join(score, id_col, "left").select(id_col, raw.alias("pred"))
 
 
 def split_docs(docs: DataFrame, id_col: str, seed: int = 42, fraction: float = 0.5) -> tuple[DataFrame, DataFrame]:

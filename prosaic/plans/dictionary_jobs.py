@@ -132,3 +132,54 @@ def social_media_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per review with text: rule-based compound sentiment in [-1, 1]."""
     r = c.reviews(spark, root).filter(F.col("text").isNotNull())
     return sm.social_sentiment(r, "review_id", F.col("text"), c.lexicons(spark, root))
+
+
+def review_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Long table (review_id, score, value) of one-number text scores of every distinct review.
+
+    net: polarity net share; words: letter runs; axis: semantic-axis cosine;
+    joy: share of words in the emotion_basic 'joy' category.
+    """
+    from prosaic.plans import vector_jobs as vj
+    reviews = c.reviews(spark, root)
+    net = polarity_net_score(spark, root).select(
+        "review_id", F.struct(F.lit("net").alias("score"), F.col("net").alias("value")).alias("a"),
+        F.struct(F.lit("words").alias("score"), F.col("words").cast("double").alias("value")).alias("b"))
+    net = net.select("review_id", F.explode(F.array("a", "b")).alias("s")).select("review_id", "s.*")
+    axis = vj.semantic_axis_scores(spark, root).select("review_id", F.lit("axis").alias("score"),
+                                                       F.col("score").alias("value"))
+    emotions = lx.entries(c.lexicons(spark, root), "emotion_basic")
+    joy = lx.category_table(reviews, "review_id", F.col("text"), emotions).filter(F.col("category") == "joy") \
+        .select("review_id", F.lit("joy").alias("score"), F.col("share").alias("value"))
+    return net.unionByName(axis).unionByName(joy)
+
+
+def univariate_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Kendall accuracy against stars of each one-number score, over reviews where it is defined."""
+    scores = review_scores(spark, root).filter(F.col("value").isNotNull()) \
+        .join(c.reviews(spark, root).select("review_id", "stars"), "review_id").cache()
+    out = None
+    for name in ("net", "words", "axis", "joy"):
+        acc = kendall.kendall_accuracy(scores.filter(F.col("score") == name), "value", "stars") \
+            .select(F.lit(name).alias("score"), "n", "acc", "lower", "upper")
+        out = acc if out is None else out.unionByName(acc)
+    return out
+
+
+def _univariate_sql() -> str:
+    from prosaic.plans.vector_jobs import SEMANTIC_AXIS_SQL
+    joy = category_counts_sql(DISTINCT_REVIEWS, "review_id", "text", "emotion_basic")
+    sources = {
+        "net": f"(SELECT n.net AS v, r.stars FROM ({POLARITY_NET_SQL}) n JOIN {DISTINCT_REVIEWS} r USING (review_id))",
+        "words": f"(SELECT n.words::DOUBLE AS v, r.stars FROM ({POLARITY_NET_SQL}) n "
+                 f"JOIN {DISTINCT_REVIEWS} r USING (review_id))",
+        "axis": f"(SELECT a.score AS v, r.stars FROM ({SEMANTIC_AXIS_SQL}) a JOIN {DISTINCT_REVIEWS} r USING (review_id))",
+        "joy": f"(SELECT j.share AS v, r.stars FROM ({joy}) j JOIN {DISTINCT_REVIEWS} r USING (review_id) "
+               f"WHERE j.category = 'joy')",
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS score, * FROM ({kendall.kendall_accuracy_sql(src, 'v', 'stars')})"
+        for name, src in sources.items())
+
+
+UNIVARIATE_SCORE_ACCURACY_SQL = _univariate_sql()

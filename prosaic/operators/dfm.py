@@ -25,8 +25,9 @@ def remove_terms(tokens: Column, stop_words: list[str]) -> Column:
     """Drop array elements that are in ``stop_words`` (a bounded list)."""
     if not stop_words:
         return tokens
-    stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop, t))
+    stop = sorted(set(stop_words))
+    # a literal IN list becomes a hash-set lookup (InSet), not a scan per token
+    return F.filter(tokens, lambda t: ~t.isin(stop))
 
 
 def ngram_terms(text, ns=(1, 2), stop_words: list[str] | None = None,

@@ -58,13 +58,32 @@ def vocabulary(counts: DataFrame, id_col: str, total_docs: Column,
     """Terms with df >= min_share * N and df >= min_df, indexed 1.. by df desc, term asc.
 
     ``total_docs`` counts every document, including those without tokens.
-    The index is a window over the trimmed vocabulary only; its size is
-    bounded by (distinct terms per document) / min_share.
+    The index is computed by ``row_index`` (range partitions plus
+    per-partition offsets), so even an untrimmed vocabulary is never
+    numbered in a single task.
     """
     vocab = document_frequency(counts, id_col)
     vocab = vocab.filter((F.col("df") >= F.lit(min_share) * total_docs) & (F.col("df") >= min_df))
-    order = Window.orderBy(F.col("df").desc(), F.col("term"))
-    return vocab.withColumn("idx", F.row_number().over(order))
+    return row_index(vocab, [F.col("df").desc(), F.col("term")], "idx")
+
+
+def row_index(df: DataFrame, order: list, name: str = "idx", partitions: int | None = None) -> DataFrame:
+    """Adds ``name`` = 1-based position of each row in a total ``order``, without a one-task window.
+
+    Rows are range-partitioned on the order, numbered inside each
+    partition, and shifted by the row counts of the partitions before
+    them (a table with one row per partition).  The order must be total,
+    so positions do not depend on where the range boundaries fall.
+    """
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_pid", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))).cache()
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    return local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_local")).cast("int")) \
+        .drop("_pid", "_local", "_off")
 
 
 def tfidf(counts: DataFrame, id_col: str, total_docs: Column) -> DataFrame:

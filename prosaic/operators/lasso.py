@@ -308,14 +308,18 @@ def clipped_sse(design: DataFrame, lo: float, hi: float, fold: str = "fold", idx
             acc = {}
             pth = bc.value
             for pdf in batches:
-                for fv, ix, vv, yy in zip(pdf["f"], pdf["idx"], pdf["val"], pdf["y"]):
+                for fv, sub in pdf.groupby("f"):
                     if fv not in pth:
                         continue
                     b0, b = pth[fv]
-                    ix = np.asarray(ix, dtype=np.int64)
-                    pred = b0 + (np.asarray(vv, dtype=np.float64) @ b[ix, :] if ix.size else 0.0)
-                    err = (np.clip(pred, lo, hi) - yy) ** 2
-                    acc[fv] = acc.get(fv, 0.0) + err
+                    ys = sub["y"].to_numpy(dtype=np.float64)
+                    start = 0
+                    for block in linalg.dense_blocks(sub["idx"], sub["val"], b.shape[0]):
+                        pred = b0[None, :] + block @ b
+                        y = ys[start:start + block.shape[0], None]
+                        start += block.shape[0]
+                        err = ((np.clip(pred, lo, hi) - y) ** 2).sum(0)
+                        acc[fv] = acc.get(fv, 0.0) + err
             for fv, e in acc.items():
                 yield pd.DataFrame({"f": [int(fv)], "sse": [np.asarray(e, dtype=np.float64)]})
 

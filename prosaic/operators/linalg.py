@@ -19,11 +19,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DENSE_LIMIT = 512
+# Rows are scattered into dense blocks of at most this many numbers (32 MB)
+# so that each block adds block^T block in one BLAS call.
+BLOCK_CELLS = 4_000_000
 # Above this many features the driver-side matrices get too large.
 MAX_FEATURES = 8192
 
 
+def dense_blocks(idx, val, p: int):
+    """Dense (rows x p) blocks of sparse rows (idx arrays or None for dense rows, val arrays)."""
+    idx, val = list(idx), list(val)
+    step = max(1, BLOCK_CELLS // max(p, 1))
+    for start in range(0, len(val), step):
+        ix, vv = idx[start:start + step], val[start:start + step]
+        block = np.zeros((len(vv), p))
+        if ix and ix[0] is None:
+            block[:, :] = np.vstack([np.asarray(v, dtype=np.float64) for v in vv])
+        else:
+            lengths = np.fromiter((len(v) for v in vv), dtype=np.int64, count=len(vv))
+            if lengths.sum():
+                rows = np.repeat(np.arange(len(vv)), lengths)
+                cols = np.concatenate([np.asarray(i, dtype=np.int64) for i in ix])
+                block[rows, cols] = np.concatenate([np.asarray(v, dtype=np.float64) for v in vv])
+        yield block
+
+
 def gram(df: DataFrame, p: int, group: str | None = None, idx: str | None = "idx",
          val: str = "val", partitions: int | None = None) -> dict[int, np.ndarray]:
     """Per group value: the p x p matrix sum of z z^T.
@@ -48,19 +68,8 @@ def gram(df: DataFrame, p: int, group: str | None = None, idx: str | None = "idx
         for pdf in batches:
             for gv, sub in pdf.groupby("g"):
                 mat = acc.setdefault(int(gv), np.zeros((p, p)))
-                if sub["idx"].isna().all():
-                    block = np.vstack(sub["val"].to_numpy()) if len(sub) else np.zeros((0, p))
-                    mat += block.T @ block
-                elif p <= DENSE_LIMIT:
-                    block = np.zeros((len(sub), p))
-                    for r, (ix, vv) in enumerate(zip(sub["idx"], sub["val"])):
-                        block[r, np.asarray(ix, dtype=np.int64)] = vv
+                for block in dense_blocks(sub["idx"], sub["val"], p):
                     mat += block.T @ block
-                else:
-                    for ix, vv in zip(sub["idx"], sub["val"]):
-                        ix = np.asarray(ix, dtype=np.int64)
-                        vv = np.asarray(vv, dtype=np.float64)
-                        mat[np.ix_(ix, ix)] += np.outer(vv, vv)
         for gv, mat in acc.items():
             yield pd.DataFrame({"g": gv, "i": np.arange(p, dtype=np.int32), "row": list(mat)})
 

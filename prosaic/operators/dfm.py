@@ -21,6 +21,23 @@ def term_counts(docs: DataFrame, id_col: str, terms: Column) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+# A per-term table (stems, lemmas, indexes) is broadcast only up to this many rows.
+BROADCAST_MAX_TERMS = 2_000_000
+
+
+def map_terms(counts: DataFrame, mapping: DataFrame, key: str = "term") -> DataFrame:
+    """Join count rows to a per-term table; broadcast it when its row count is within the bound.
+
+    A term-keyed shuffle of the count rows is skewed toward common words;
+    the per-term table grows with the vocabulary, not with the documents, so
+    it is normally the broadcast side.  Above the bound the join shuffles
+    and adaptive execution splits the hot partitions.
+    """
+    mapping = mapping.cache()
+    small = mapping.limit(BROADCAST_MAX_TERMS + 1).count() <= BROADCAST_MAX_TERMS
+    return counts.join(F.broadcast(mapping) if small else mapping, key)
+
+
 def remove_terms(tokens: Column, stop_words: list[str]) -> Column:
     """Drop array elements that are in ``stop_words`` (a bounded list)."""
     if not stop_words:

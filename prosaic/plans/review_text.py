@@ -89,7 +89,7 @@ def review_feature_matrix(spark: SparkSession, root: str, min_share: float = 0.0
     toks = dfm.remove_terms(tx.word_tokens(F.col("text")), c.stop_words(spark, root))
     counts = dfm.term_counts(r, "review_id", toks)
     stems = stem_terms(counts.select("term").distinct(), "term")
-    stemmed = (counts.join(stems, "term")
+    stemmed = (dfm.map_terms(counts, stems, "term")
                .groupBy("review_id", F.col("stem").alias("term")).agg(F.sum("n").alias("n")))
     vocab = dfm.vocabulary(stemmed, "review_id", dfm.n_docs(r.select("review_id")), min_share)
     return stemmed.join(vocab.select("term"), "term").select("review_id", "term", "n")

@@ -1,12 +1,13 @@
 """Cross-validated gaussian lasso in covariance form.
 
 One distributed pass (``linalg.gram``) accumulates, per fold, the Gram
-matrix of the augmented row [x, targets, 1].  Everything else is solved on
-the driver from those (p+t+1)^2 numbers: the lambda path by coordinate
-descent on standardised features (population sd, unpenalised intercept),
-each fold's validation error from the held-out fold's own moments, the
-minimum and one-standard-error lambdas, and the final coefficients.  The
-rows are read once, whatever the number of folds and lambdas.
+matrix of the augmented row [x, targets, 1].  Everything else is solved
+from those (p+t+1)^2 numbers: the lambda path, exactly, by feature-sign
+search on standardised features (population sd, unpenalised intercept);
+each fold's path in its own Spark task; each fold's validation error from
+the held-out fold's own moments (or from one clipped-prediction pass); the
+minimum and one-standard-error lambdas; and the final coefficients.  The
+rows are read once or twice, whatever the number of folds and lambdas.
 """
 
 from __future__ import annotations

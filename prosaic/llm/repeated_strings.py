@@ -7,7 +7,8 @@ the threshold. Names are 64-bit hashes of the pairs, so a task works them out
 alone and only the question "who else has this name?" needs a shuffle, in which
 Spark brings equal names together and each task sorts its share.
 
-The first round, at 128 bytes, asks for only some of the positions: the one with
+Whole copies of a text need no names: all but the first are set aside before the
+rounds. The first round, at 128 bytes, asks for only some of the positions: the one with
 the least name in each stretch of 73. Two equal strings of 200 bytes choose the
 same position, so none is missed, and a fortieth of the names is sent.
 """
@@ -19,10 +20,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prosaic.llm.text_hashing import BYTE_VALUES, mix64, text_blocks
+from prosaic.session import cut_lineage
 from prosaic.sources.tables import read_table
 
 LENGTH = 200
@@ -31,9 +34,13 @@ STRETCH = LENGTH - FIRST + 1
 #: Text that one task handles at a time, and text whose names one task compares.
 SLICE_BYTES = 4 << 20
 BUCKET_BYTES = 8 << 20
+#: Text whose names fit in a core's cache.
+BLOCK_BYTES = 1 << 16
 _A, _B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x9E3779B97F4A7C15)
 _NAMES = "bucket long, slice long, round int, names binary"
 _MARKS = "slice long, round int, bucket long, marks binary"
+#: In place of a round: the row names, as its bucket, a text with copies; its mark is set for the first of them.
+COPIES = -1
 
 
 def _pair(x: np.ndarray, distance: int) -> np.ndarray:
@@ -74,9 +81,16 @@ class _Block:
         self.sampled = names[names == _extreme(np.concatenate([edge, self.least, edge]), STRETCH, np.maximum)]
 
 
-def _blocks(table: pa.Table) -> Iterator[_Block]:
-    for _, data, offsets in text_blocks(table.column("text"), 1 << 20):
-        yield _Block(data, offsets)
+def _set_aside(marks: pa.Table) -> tuple[set[int], set[int]]:
+    """The documents of a slice that repeat an earlier text, and those that later ones repeat."""
+    rows = [(r["bucket"], r["marks"]) for r in marks.filter(pc.equal(marks.column("round"), COPIES)).to_pylist()]
+    return {doc for doc, first in rows if first == b"\0"}, {doc for doc, first in rows if first == b"\1"}
+
+
+def _blocks(table: pa.Table, later: set[int]) -> tuple[pa.Table, list[_Block]]:
+    """The rows that are compared, and the names of their strings."""
+    table = table.filter(pc.invert(pc.is_in(table.column("doc_id"), pa.array(list(later), pa.int64()))))
+    return table, [_Block(data, offsets) for _, data, offsets in text_blocks(table.column("text"), BLOCK_BYTES)]
 
 
 class _Names:
@@ -84,7 +98,7 @@ class _Names:
 
     def __init__(self, names: list[np.ndarray]):
         found = mix64(np.concatenate(names)) if names else np.zeros(0, np.uint64)
-        self.names, counts = np.unique(found, return_counts=True)
+        self.names, self.places, counts = np.unique(found, return_inverse=True, return_counts=True)
         self.repeated = counts > 1
 
     def ask(self, slice_: int, round_: int, buckets: int) -> pa.Table:
@@ -136,6 +150,15 @@ def _cut(block: _Block, starts: np.ndarray) -> Iterator[tuple[int, int, int, str
         yield int(hi - lo), int(np.count_nonzero(own)), runs, hashlib.sha256(block.data[lo:hi][~own].tobytes()).hexdigest()
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """Marks of the texts of at least 200 bytes that occur more than once."""
+    hashed = texts.filter(F.octet_length("text") >= LENGTH).select("slice", "doc_id", F.md5("text").alias("digest"))
+    groups = cut_lineage(hashed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).filter("n > 1"))
+    return cut_lineage(hashed.join(groups, "digest").select(
+        "slice", F.lit(COPIES).alias("round"), F.col("doc_id").alias("bucket"),
+        F.when(F.col("doc_id") == F.col("first"), F.lit(b"\1")).otherwise(F.lit(b"\0")).alias("marks")))
+
+
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """Remove each byte covered by a 200-byte string that also starts anywhere else.
 
@@ -147,35 +170,42 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices, buckets = size // SLICE_BYTES + 1, size // BUCKET_BYTES + 1
-    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-
-    def first_round(table):
-        return _Names([b.sampled for b in _blocks(table)]).ask(table.column("slice")[0].as_py(), 0, buckets)
+    texts = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(slices)).alias("slice"), F.col("doc_id").cast("long").alias("doc_id"),
+                        F.coalesce("text", F.lit("")).alias("text"))
 
     def survivors(table, marks):
-        sampled = _Names([b.sampled for b in _blocks(table)])
+        rest, blocks = _blocks(table, _set_aside(marks)[0])
+        sampled = _Names([b.sampled for b in blocks])
         sampled.learn(marks, 0, buckets)
-        return sampled, _Names([b.whole[_candidates(b, sampled)] for b in _blocks(table)])
+        starts = [_candidates(b, sampled) for b in blocks]
+        return rest, blocks, starts, _Names([b.whole[at] for b, at in zip(blocks, starts)])
+
+    def first_round(table, marks):
+        blocks = _blocks(table, _set_aside(marks)[0])[1]
+        return _Names([b.sampled for b in blocks]).ask(table.column("slice")[0].as_py(), 0, buckets)
 
     def second_round(table, marks):
-        return survivors(table, marks)[1].ask(table.column("slice")[0].as_py(), 1, buckets)
+        return survivors(table, marks)[3].ask(table.column("slice")[0].as_py(), 1, buckets)
 
     def result(table, marks):
-        sampled, whole = survivors(table, marks)
+        later, first = _set_aside(marks)
+        rest, blocks, starts, whole = survivors(table, marks)
         whole.learn(marks, 1, buckets)
-        rows = []
-        for block in _blocks(table):
-            starts = _candidates(block, sampled)
-            rows += _cut(block, starts[whole.holds_repeated(block.whole[starts])] if len(starts) else starts)
-        return pa.table([table.column("doc_id"), *(pa.array(x) for x in zip(*rows))],
-                        names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+        again = np.split(whole.repeated[whole.places], np.cumsum([len(at) for at in starts])[:-1]) if blocks else []
+        rows = [r for b, at, repeated in zip(blocks, starts, again) for r in _cut(b, at[repeated])]
+        gone = lambda size: (size, size, 1, hashlib.sha256(b"").hexdigest())
+        rows = [(doc, *(gone(r[0]) if doc in first else r)) for doc, r in zip(rest.column("doc_id").to_pylist(), rows)]
+        sizes = pc.binary_length(table.column("text")).to_pylist()
+        rows += [(doc, *gone(n)) for doc, n in zip(table.column("doc_id").to_pylist(), sizes) if doc in later]
+        return pa.table([pa.array(x) for x in zip(*rows)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     by_slice = texts.groupBy("slice")
+    meet = lambda marks, step, schema: by_slice.cogroup(marks.groupBy("slice")).applyInArrow(step, schema)
     compare = lambda asked: asked.groupBy("bucket").applyInArrow(_compare, _MARKS)
-    first = compare(by_slice.applyInArrow(first_round, _NAMES))
-    second = compare(by_slice.cogroup(first.groupBy("slice")).applyInArrow(second_round, _NAMES))
-    return by_slice.cogroup(first.unionAll(second).groupBy("slice")).applyInArrow(
-        result, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    copies = _copies(texts)
+    first = copies.unionAll(compare(meet(copies, first_round, _NAMES)))
+    second = compare(meet(first, second_round, _NAMES))
+    return meet(first.unionAll(second), result, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Packing tokenised documents into sequences with a grouping genetic algorithm.
 
-A packing is a list of bins. A child takes whole well-filled bins of one
+A child takes whole well-filled bins of one
 parent, keeps the bins of the other that hold none of the same pieces, and
 best-fits what is displaced. Pieces are dealt at random into problems of a few
 thousand; islands evolve each problem on their own and then exchange their best
@@ -31,11 +31,12 @@ PROBLEM_PIECES = 4000
 ISLANDS = 2
 EPOCHS = 2
 PARENTS = 4
-GENERATIONS = 6
+GENERATIONS = 4
 #: The split pattern of the byte-level vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
+#: A bin is its fill, followed by its pieces.
 Bins = list[list[int]]
 
 
@@ -84,60 +85,67 @@ def best_fit(bins: Bins, items: list[int], lengths: list[int], size: int) -> Bin
     by_room: list[list[int]] = [[] for _ in range(size + 1)]
     rooms = 0
     for i, members in enumerate(bins):
-        room = size - sum(lengths[x] for x in members)
-        by_room[room].append(i)
-        rooms |= 1 << room
-    for x in sorted(items, key=lambda x: (-lengths[x], x)):
-        fitting = rooms >> lengths[x]
+        by_room[size - members[0]].append(i)
+        rooms |= 1 << size - members[0]
+    for x in sorted(items, key=lengths.__getitem__, reverse=True):
+        n = lengths[x]
+        fitting = rooms >> n
         if fitting:
-            room = lengths[x] + (fitting & -fitting).bit_length() - 1
+            room = n + (fitting & -fitting).bit_length() - 1
             i = by_room[room].pop()
             if not by_room[room]:
                 rooms ^= 1 << room
         else:
             room, i = size, len(bins)
-            bins.append([])
+            bins.append([0])
         bins[i].append(x)
-        by_room[room - lengths[x]].append(i)
-        rooms |= 1 << room - lengths[x]
+        bins[i][0] += n
+        by_room[room - n].append(i)
+        rooms |= 1 << room - n
     return bins
 
 
-def fitness(bins: Bins, lengths: list[int]) -> tuple[int, int]:
+def fitness(bins: Bins) -> tuple[int, int]:
     """Fewer bins first, then bins as unequally filled as can be; lower is better."""
-    return len(bins), -sum(sum(lengths[x] for x in b) ** 2 for b in bins)
+    return len(bins), -sum(b[0] * b[0] for b in bins)
 
 
 def crossover(one: Bins, two: Bins, lengths: list[int], size: int, rng: random.Random) -> Bins:
     """Inject a random half of the well-filled bins of ``two`` into ``one``."""
-    filled = [b for b in two if 50 * sum(lengths[x] for x in b) >= 49 * size and rng.random() < 0.5]
-    taken = set(chain.from_iterable(filled))
-    whole = [list(b) for b in one if taken.isdisjoint(b)]
-    displaced = [x for b in one if not taken.isdisjoint(b) for x in b if x not in taken]
-    if whole:  # the emptiest bins go too, or no bin would ever be saved
-        whole.sort(key=lambda b: -sum(lengths[x] for x in b))
-        for _ in range(min(len(whole), 2 + len(whole) // 50)):
-            displaced += whole.pop()
-    return best_fit([list(b) for b in filled] + whole, displaced, lengths, size)
+    filled = [list(b) for b in two if 50 * b[0] >= 49 * size and rng.random() < 0.5]
+    taken = set(chain.from_iterable(b[1:] for b in filled))
+    whole, displaced = [], []
+    for b in one:
+        if taken.isdisjoint(b[1:]):
+            whole.append(list(b))
+        else:
+            displaced += [x for x in b[1:] if x not in taken]
+    whole.sort(key=lambda b: -b[0])
+    for b in whole[len(whole) - 2 - len(whole) // 50:]:  # the emptiest bins go too, or no bin would ever be saved
+        displaced += b[1:]
+    return best_fit(filled + whole[:max(0, len(whole) - 2 - len(whole) // 50)], displaced, lengths, size)
 
 
 def evolve(lengths: list[int], size: int, seeds: list[Bins], seed: int) -> Bins:
-    """The best packing after some generations; ends at once when no packing can have fewer bins."""
-    rng, least = random.Random(seed), -(-sum(lengths) // size)
-    parents = [*seeds, best_fit([], list(range(len(lengths))), lengths, size)]
-    best = min(parents, key=lambda b: fitness(b, lengths))
-    if len(best) <= least:
-        return best
-    while len(parents) < PARENTS:
-        first = rng.sample(range(len(lengths)), len(lengths) // 3)
-        rest = set(range(len(lengths))).difference(first)
-        parents.append(best_fit(best_fit([], first, lengths, size), list(rest), lengths, size))
+    """The best packing after some generations; ends at once when no packing can have fewer bins.
+
+    A piece as long as a sequence is a bin of its own and takes no part.
+    """
+    alone = [[n, x] for x, n in enumerate(lengths) if n == size]
+    items = [x for x, n in enumerate(lengths) if n < size]
+    rng, least = random.Random(seed), -(-sum(lengths[x] for x in items) // size)
+    parents = [[b for b in s if b[0] < size or len(b) > 2] for s in seeds] or [best_fit([], items, lengths, size)]
+    while len(parents) < PARENTS and len(parents[0]) > least:
+        first = rng.sample(items, len(items) // 3)
+        rest = set(items).difference(first)
+        parents.append(best_fit(best_fit([], first, lengths, size), sorted(rest), lengths, size))
+    parents.sort(key=fitness)
     for _ in range(GENERATIONS):
-        children = [crossover(*rng.sample(parents, 2), lengths, size, rng) for _ in range(PARENTS)]
-        parents = sorted(parents + children, key=lambda b: fitness(b, lengths))[:PARENTS]
         if len(parents[0]) <= least:
             break
-    return parents[0]
+        children = [crossover(*rng.sample(parents, 2), lengths, size, rng) for _ in range(PARENTS)]
+        parents = sorted(parents + children, key=fitness)[:PARENTS]
+    return parents[0] + alone
 
 
 def _epoch(table: pa.Table, size: int) -> pa.Table:
@@ -147,14 +155,15 @@ def _epoch(table: pa.Table, size: int) -> pa.Table:
     seeds = []
     for row in table.column("bins").to_pylist():
         if row:
-            bins: Bins = [[] for _ in range(max(np.frombuffer(row, np.int32)) + 1)]
+            bins: Bins = [[0] for _ in range(max(np.frombuffer(row, np.int32)) + 1)]
             for x, b in enumerate(np.frombuffer(row, np.int32).tolist()):
                 bins[b].append(x)
+                bins[b][0] += lengths[x]
             seeds.append(bins)
     place = np.zeros(len(lengths), np.int32)
     found = evolve(lengths, size, seeds, hash((problem, island, epoch)))
     for b, members in enumerate(found):
-        place[members] = b
+        place[members[1:]] = b
     return pa.table({"problem": pa.array([problem], pa.int64()), "island": pa.array([island], pa.int32()),
                      "lengths": table.column("lengths")[:1].combine_chunks(), "bins": pa.array([place.tobytes()], pa.binary()),
                      "n_bins": pa.array([len(found)], pa.int32())})

@@ -112,7 +112,7 @@ def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     marks = rows.groupBy("bad").agg(*[F.percentile_approx(f, steps, 1000).alias(f) for f in FEATURES]).collect()
     cuts = {f: sorted({float(x) for r in marks for x in r[f] or []}) for f in FEATURES}
     rules: list[list[Condition]] = []
-    while len(rules) < MOST_RULES:
+    while any(cuts.values()) and len(rules) < MOST_RULES:
         rule: list[Condition] = []
         grow = rows.filter(~F.col("held_out"))
         while len(rule) < MOST_CONDITIONS:

@@ -101,7 +101,7 @@ def normalise_all_caps(text, threshold: float = 0.4) -> Column:
 
 def pad_punctuation(text) -> Column:
     """Blanks around , : ; ! ? and dot runs, then one blank between marks."""
-    padded = F.regexp_replace(_col(text), r"([,:;!?]|\.+)", " $1 ")
+    padded = F.regexp_replace(_col(text), r"\x20*([,:;!?]|\.+)\x20*", " $1 ")
     return F.regexp_replace(padded, r"(?<=[,:;!?.])  (?=[,:;!?.])", " ")
 
 

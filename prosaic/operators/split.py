@@ -48,8 +48,3 @@ def exact_split(df: DataFrame, id_col: str, seed: int = 42, fraction: float = 0.
         (F.col("_b") == cut_bucket) &
         ((F.col("_h") < cut["_h"]) | ((F.col("_h") == cut["_h"]) & (F.col(id_col) <= cut[id_col]))))
     return keyed.withColumn(part, F.when(is_train, "train").otherwise("test")).drop("_h", "_b")
-
-
-def share_split(df: DataFrame, id_col: str, seed: int = 42, folds: int = 2) -> DataFrame:
-    """Approximate split: fold = pmod(hash(id, seed), folds); no counting pass."""
-    return df.withColumn("fold", F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(folds)).cast("int"))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +30,6 @@ def sparse_rows(docs: DataFrame, id_col: str, counts: DataFrame, vocab: DataFram
         F.coalesce(F.transform("items", lambda x: x["v"]), F.array().cast("array<double>")).alias("val"))
 
 
-@F.udf(VectorUDT())
-def _to_vector(size, idx, val):
-    return SparseVector(size, list(idx or []), list(val or []))
-
-
-def to_vector(p: int, idx: str = "idx", val: str = "val") -> Column:
-    """Sparse ML vector from index/value arrays (one Python call per row)."""
-    return _to_vector(F.lit(p), F.col(idx), F.col(val))
-
-
 def folds(df: DataFrame, id_col: str, k: int = 10, seed: int = 7) -> DataFrame:
     return df.withColumn("fold", F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(k)).cast("int"))
 
@@ -79,8 +68,11 @@ def fit_lasso_design(design: DataFrame, p: int, target: str = "y", nfolds: int =
 
 
 def train_text_lasso(train: DataFrame, id_col: str, terms: Column, label: str, min_share: float = 0.01,
-                     nfolds: int = 10, seed: int = 7, rule: str = "1se") -> TextRun:
-    """Fit a cross-validated lasso of ``label`` on n-gram counts of the training documents."""
+                     nfolds: int = 10, seed: int = 7, rule: str = "1se", clip: bool = True) -> TextRun:
+    """Fit a cross-validated lasso of ``label`` on n-gram counts of the training documents.
+
+    ``clip`` as in ``fit_lasso_design``; without it the errors are plain squared errors.
+    """
     spark = train.sparkSession
     counts = dfm.term_counts(train, id_col, terms)
     n_train = train.count()
@@ -88,7 +80,7 @@ def train_text_lasso(train: DataFrame, id_col: str, terms: Column, label: str, m
     p = vocab.count()
     design = sparse_rows(train, id_col, counts, vocab).join(train.select(id_col, F.col(label).alias("y")), id_col)
     design = folds(design, id_col, nfolds, seed)
-    fit, lo, hi = fit_lasso_design(design, p, "y", nfolds)
+    fit, lo, hi = fit_lasso_design(design, p, "y", nfolds, clip=clip)
     b0, b = fit.coef(rule)
     nz = [(int(i + 1), float(b[i])) for i in np.nonzero(b)[0]]
     coef_df = spark.createDataFrame(nz, "idx int, coef double") if nz else \

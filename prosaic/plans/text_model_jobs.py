@@ -58,7 +58,7 @@ def coefficient_table(spark: SparkSession, root: str, seed: int = SEED) -> DataF
 def lasso_cv_path(spark: SparkSession, root: str, nfolds: int = 10) -> DataFrame:
     """Cross-validated lasso path for stars on all reviews' n-grams, one row per lambda."""
     docs = c.reviews_with_text(spark, root).select("review_id", "stars", "text")
-    run = tm.train_text_lasso(docs, "review_id", _terms(spark, root), "stars", nfolds=nfolds)
+    run = tm.train_text_lasso(docs, "review_id", _terms(spark, root), "stars", nfolds=nfolds, clip=False)
     f = run.fit
     rows = []
     for i, lam in enumerate(f.lambdas):
@@ -265,7 +265,7 @@ def double_selection_effect(spark: SparkSession, root: str, min_share: float = 0
     """Effect of the gender flag on stars controlling for words: post-double-selection lasso, then OLS."""
     from prosaic.operators import stats
     docs = c.reviews_with_text(spark, root).filter(F.col("male").isNotNull()).select("review_id", "stars", "male", "text")
-    terms = dfm.ngram_terms(F.col("text"), (1,), c.stop_words(spark, root), letters_only=True)
+    terms = dfm.ngram_terms(F.col("text"), (1,), [], letters_only=True)
     counts = dfm.term_counts(docs, "review_id", terms)
     n = docs.count()
     vocab = dfm.vocabulary(counts, "review_id", F.lit(n), min_share).cache()

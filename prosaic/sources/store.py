@@ -9,6 +9,7 @@ double rows.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,16 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def input_version(df: DataFrame) -> str:
+    """A key of the files that ``df`` reads: it changes with their names, sizes or times of change."""
+    spark, seen = df.sparkSession, []
+    for name in sorted(df.inputFiles()):
+        fs, _, jvm = _fs(spark, name)
+        status = fs.getFileStatus(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name)))
+        seen.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
+
+
 def completed_attempt(spark: SparkSession, base: str) -> str | None:
     """The first (by name) attempt folder under ``base`` that holds a completion marker."""
     fs, p, jvm = _fs(spark, base)

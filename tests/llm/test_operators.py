@@ -115,7 +115,7 @@ def test_text_statistics_and_rules(spark, docs, texts, empty):
     assert verdicts.filter("doc_id >= 200").select("doc_id", "kept").collect()
     assert all(r.kept == (r.doc_id % 4 > 0) for r in verdicts.collect())
     unlabelled = quality_rules.judge_quality(docs, labels.limit(0))
-    assert unlabelled.filter("kept <> NOT base_failed").count() == 0
+    assert unlabelled.filter("kept = base_failed").count() == 0
     assert quality_rules.judge_quality(empty, labels).count() == 0
 
 

@@ -119,7 +119,10 @@ def learn_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[tuple[str, st
     split an article. Plain words count as text where a page marks no main
     text, and as the surroundings ("stray") where it does.
     """
-    marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]")).orderBy(F.xxhash64("url", "page_id")).limit(most)
+    place = F.xxhash64("url", "page_id")
+    share = min(1.0, 2 * most / max(1, pages.count()))  # so that few pages are sorted, however many there are
+    marked = pages.filter(place / F.lit(2.0**64) + 0.5 <= share).filter(
+        F.lower("html").rlike("<(article|main)[ >]")).orderBy(place).limit(most)
     rows = marked.select("html").repartition(8).mapInArrow(_counted, "kind string, feature string, inside boolean, n long").groupBy(
         "kind", "feature").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()
     weights = dict(WEIGHTS)

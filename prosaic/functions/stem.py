@@ -175,6 +175,19 @@ def stem_udf(words: pd.Series) -> pd.Series:
     return words.map(stem)
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def stem_tokens_udf(tokens: pd.Series) -> pd.Series:
+    """The stems of token arrays, in order; each distinct word of a batch is stemmed once."""
+    known: dict[str, str] = {}
+
+    def of(word: str) -> str:
+        if word not in known:
+            known[word] = stem(word)
+        return known[word]
+
+    return tokens.map(lambda row: None if row is None else [of(word) for word in row])
+
+
 def stem_terms(vocab: DataFrame, col: str = "term", out: str = "stem") -> DataFrame:
     """``(col, out)`` for a DataFrame of distinct terms: each term with its stem."""
     return vocab.select(F.col(col), stem_udf(F.col(col)).alias(out))

@@ -34,6 +34,12 @@ def word_tokens(text, lower: bool = True, drop_numbers: bool = True) -> Column:
     return toks
 
 
+def marked_tokens(text, lower: bool = True) -> Column:
+    """Word tokens, numbers and single punctuation marks or symbols, in order."""
+    toks = F.regexp_extract_all(_col(text), F.lit(WORD_TOKEN + r"|[^\p{L}\p{N}\s]"), 0)
+    return F.transform(toks, lambda t: F.lower(t)) if lower else toks
+
+
 def letter_runs(text, lower: bool = True) -> Column:
     """Maximal letter runs of (lower-cased) text, in order."""
     t = _col(text)
@@ -127,6 +133,19 @@ def expand_contractions(text) -> Column:
     return t
 
 
+def split_contractions(text) -> Column:
+    """Lower-case text with contractions as words of their own: can't -> can not, we're -> we are.
+
+    Unlike ``expand_contractions`` it leaves 's alone and treats every other word in n't alike.
+    """
+    t = F.regexp_replace(F.lower(_col(text)), "’", "'")
+    for short, long_form in (("can't", "can not"), ("won't", "will not"), ("shan't", "shall not")):
+        t = F.regexp_replace(t, r"(?<![\p{L}\p{N}])" + short + r"(?![\p{L}\p{N}])", long_form)
+    for suffix, long_form in SUFFIX_CONTRACTIONS:
+        t = F.regexp_replace(t, r"(?<=[\p{L}\p{N}])" + suffix + r"(?![\p{L}\p{N}])", long_form)
+    return t
+
+
 def clean_level(value) -> Column:
     """Attribute level code: null -> NA, drop every u' then every ', prefix _."""
     v = F.coalesce(_col(value), F.lit("NA"))

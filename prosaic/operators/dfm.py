@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prosaic.functions import text as tx
+from prosaic.functions.stem import stem_tokens_udf
 
 
 def term_counts(docs: DataFrame, id_col: str, terms: Column) -> DataFrame:
@@ -59,6 +60,29 @@ def ngram_terms(text, ns=(1, 2), stop_words: list[str] | None = None,
     return tx.ngram_range(toks, ns)
 
 
+def feature_counts(docs: DataFrame, id_col: str, text: str = "text", ns: tuple[int, ...] = (1,), stems: bool = True,
+                   stop_words: list[str] | None = None, keep_words: list[str] | None = None, lower: bool = True,
+                   punctuation: bool = False, contractions: bool = False) -> DataFrame:
+    """Rows ``(id, term, n)`` of a text column, by the steps of the standard feature pipeline.
+
+    In this order: contractions are split into words; tokens are taken, with
+    each punctuation mark as a token of its own if ``punctuation``; they are
+    lower-cased and stemmed; tokens in ``stop_words``, or not in
+    ``keep_words``, go; the n-grams of each length in ``ns`` are counted.
+    Both lists are compared with the tokens as they then are, so with stems if
+    ``stems``. Null and empty texts have no rows. Trim the result with
+    ``vocabulary`` and ``match_vocabulary``.
+    """
+    source = tx.split_contractions(F.col(text)) if contractions else F.col(text)
+    tokens = tx.marked_tokens(source, lower) if punctuation else tx.word_tokens(source, lower)
+    if stems:
+        tokens = stem_tokens_udf(tokens)
+    tokens = remove_terms(tokens, stop_words or [])
+    if keep_words is not None:
+        tokens = F.filter(tokens, lambda t: t.isin(sorted(set(keep_words))))
+    return term_counts(docs.select(id_col, tokens.alias("_tokens")), id_col, tx.ngram_range(F.col("_tokens"), ns))
+
+
 def n_docs(docs: DataFrame) -> Column:
     """Number of rows of ``docs`` as a scalar subquery column."""
     return docs.select(F.count(F.lit(1))).scalar()
@@ -106,7 +130,7 @@ def row_index(df: DataFrame, order: list, name: str = "idx", partitions: int | N
 def tfidf(counts: DataFrame, id_col: str, total_docs: Column) -> DataFrame:
     """Adds ``df`` and ``tfidf = n * log10(N / df)`` to each count row."""
     dfreq = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    return (counts.join(dfreq, "term")
+    return (map_terms(counts, dfreq)
             .withColumn("tfidf", F.col("n") * F.log10(total_docs / F.col("df")))
             .select(id_col, "term", "n", "df", "tfidf"))
 

@@ -11,6 +11,7 @@ from prosaic.functions.stem import stem_terms
 from prosaic.operators import dfm
 from prosaic.plans import common as c
 from prosaic.plans.common import DISTINCT_REVIEWS, STOP_WORDS_SQL, letter_runs_sql, word_tokens_sql
+from prosaic.session import cut_lineage
 
 
 def review_token_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -120,7 +121,8 @@ def top_mean_features(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The k most and k least frequent words by mean count per review."""
     r = c.reviews(spark, root)
     counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")))
-    stats = dfm.mean_frequency(counts, dfm.n_docs(r.select("review_id"))).select("term", "mean")
+    # one row per term, stored because both ends and the term count are taken from it
+    stats = cut_lineage(dfm.mean_frequency(counts, dfm.n_docs(r.select("review_id"))).select("term", "mean"))
     n_terms = stats.select(F.count(F.lit(1))).scalar()
     top = dfm.top_terms(stats, "mean", k, True).withColumn("end", F.lit("top"))
     bottom = dfm.top_terms(stats, "mean", k, False).withColumn("end", F.lit("bottom"))
@@ -170,17 +172,16 @@ def term_stars_correlation(spark: SparkSession, root: str, k: int = 20,
     without the term contribute zeros through the global sums.
     """
     r = c.reviews(spark, root).select("review_id", "stars", "text")
-    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")))
-    n = dfm.n_docs(r.select("review_id"))
-    vocab = dfm.vocabulary(counts, "review_id", n, min_share).select("term")
-    sy = r.select(F.sum("stars")).scalar()
-    syy = r.select(F.sum(F.col("stars") * F.col("stars"))).scalar()
-    per_term = (counts.join(vocab, "term").join(r.select("review_id", "stars"), "review_id")
-                .groupBy("term").agg(F.sum("n").alias("sn"), F.sum(F.col("n") * F.col("n")).alias("snn"),
-                                     F.sum(F.col("n") * F.col("stars")).alias("sny")))
-    num = n * F.col("sny") - F.col("sn") * sy
-    den = F.sqrt((n * F.col("snn") - F.col("sn") * F.col("sn")) * (n * syy - sy * sy))
-    stats = per_term.select("term", F.try_divide(num, den).alias("r")).filter(F.col("r").isNotNull())
+    n, sy, syy = (float(x or 0) for x in r.agg(F.count("stars"), F.sum("stars"), F.sum(F.col("stars") * F.col("stars"))).first())
+    counts = r.select("review_id", "stars", F.explode(tx.word_tokens(F.col("text"))).alias("term")).groupBy(
+        "review_id", "stars", "term").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    per_term = counts.groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("n").alias("sn"), F.sum(F.col("n") * F.col("n")).alias("snn"),
+        F.sum(F.col("n") * F.col("stars")).alias("sny")).filter(F.col("df") >= min_share * n)
+    mean = F.col("sn") / F.lit(max(n, 1.0))
+    den = F.sqrt((F.col("snn") - F.col("sn") * mean) * F.lit(syy - sy * sy / max(n, 1.0)))
+    # one row per frequent term, stored because both ends are taken from it
+    stats = cut_lineage(per_term.select("term", F.try_divide(F.col("sny") - mean * sy, den).alias("r")).filter("r is not null"))
     pos = dfm.top_terms(stats, "r", k, True).withColumn("side", F.lit("pos"))
     neg = dfm.top_terms(stats, "r", k, False).withColumn("side", F.lit("neg"))
     return pos.unionByName(neg).select("side", F.col("rank").cast("int"), "term", "r")
@@ -231,6 +232,29 @@ FROM n
 """
 
 
+def business_distinctive_words(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per business the ``k`` words that set its reviews apart: n * log10(businesses / businesses with the word)."""
+    words = c.reviews(spark, root).select("business_id", F.explode(tx.word_tokens(F.col("text"))).alias("term"))
+    # summed up before the shuffle, so a business with very many reviews is no larger than its vocabulary
+    counts = cut_lineage(words.groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("n")))
+    businesses = counts.select(F.countDistinct("business_id")).scalar()
+    weighted = dfm.tfidf(counts, "business_id", businesses).withColumn("weight", F.round("tfidf", 6)).filter("weight > 0")
+    order = Window.partitionBy("business_id").orderBy(F.col("weight").desc(), "term")
+    return weighted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "business_id", "rank", "term", "n", "weight")
+
+
+BUSINESS_DISTINCTIVE_WORDS_SQL = f"""
+WITH w AS (SELECT business_id, unnest({word_tokens_sql('text')}) AS term FROM {DISTINCT_REVIEWS}),
+t AS (SELECT business_id, term, count(*)::BIGINT AS n FROM w GROUP BY ALL),
+d AS (SELECT term, count(*) AS df FROM t GROUP BY term),
+s AS (SELECT business_id, term, n, round(n * log10((SELECT count(DISTINCT business_id) FROM t) / df), 6) AS weight
+      FROM t JOIN d USING (term))
+SELECT business_id, (row_number() OVER (PARTITION BY business_id ORDER BY weight DESC, term))::INT AS rank, term, n, weight
+FROM s WHERE weight > 0 QUALIFY rank <= 10
+"""
+
+
 def corpus_word_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Per word (letter run of lower-cased text): occurrences and occurrences per million."""
     r = c.reviews(spark, root)

@@ -14,7 +14,7 @@ from prosaic.operators import lasso as ls
 from prosaic.operators import lexicon as lx
 from prosaic.operators import textmodel as tm
 from prosaic.plans import common as c
-from prosaic.session import new_folder
+from prosaic.session import cut_lineage, new_folder
 from prosaic.sources.files import course_ratings_features
 from prosaic.sources.tables import read_table
 
@@ -119,12 +119,34 @@ def coefficient_comparison(spark: SparkSession, root: str, seed: int = SEED) ->
                     F.coalesce("coef_high", F.lit(0.0)).alias("coef_high"))
 
 
-def course_rating_time_transfer(spark: SparkSession, root: str) -> DataFrame:
-    """Course-rating stars from comment n-grams: train before 2012, test 2012 and later."""
+def _ratings_by_time(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Usable course ratings before 2012, and those of 2012 and later."""
     r = read_table(spark, root, "course_ratings").filter(
         F.col("comments").isNotNull() & F.col("student_star").isNotNull() & F.col("post_date").isNotNull())
     r = course_ratings_features(r)
-    train, test = r.filter(F.col("year") < "2012"), r.filter(F.col("year") >= "2012")
+    return r.filter(F.col("year") < "2012"), r.filter(F.col("year") >= "2012")
+
+
+def course_phrase_features(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Stemmed 1- and 2-grams of course comments in the vocabulary of the older ratings.
+
+    The vocabulary, terms in at least ``min_share`` of the ratings before
+    2012, is stored; later ratings are expressed in it and never change it.
+    """
+    older, newer = _ratings_by_time(spark, root)
+    rows = older.withColumn("part", F.lit("train")).unionByName(newer.withColumn("part", F.lit("test")))
+    counts = dfm.feature_counts(rows.withColumn("_key", F.struct("rating_id", "part")), "_key", "comments", (1, 2),
+                                stop_words=c.stop_words(spark, root), contractions=True)
+    counts = cut_lineage(counts.select("_key.rating_id", "_key.part", "term", "n"))
+    vocab = dfm.vocabulary(counts.filter("part = 'train'"), "rating_id", F.lit(older.count()), min_share)
+    path = new_folder(spark, "phrase_vocabulary")
+    vocab.write.parquet(path)
+    return dfm.map_terms(counts, spark.read.parquet(path).select("term")).select("rating_id", "term", "part", "n")
+
+
+def course_rating_time_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Course-rating stars from comment n-grams: train before 2012, test 2012 and later."""
+    train, test = _ratings_by_time(spark, root)
     terms = _terms(spark, root, "comments")
     run = tm.train_text_lasso(train, "rating_id", terms, "student_star")
     pred = tm.predict_text(run, test, "rating_id", terms)

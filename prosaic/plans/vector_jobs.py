@@ -207,8 +207,11 @@ def most_similar_to_funniest(spark: SparkSession, root: str, k: int = 10) -> Dat
     funny = r.select("review_id", tx.parse_whole_number(F.col("funny")).alias("f")).filter(F.col("f").isNotNull())
     target = funny.orderBy(F.col("f").desc(), "review_id").limit(1).select("review_id")
     target_id = target.scalar()
+    v, d = _vectors(spark, root)
+    one = r.filter(F.col("review_id") == target_id).select("review_id", "text")
+    tvec = embed.vector_literal(embed.mean_vectors(
+        one, "review_id", _letter_counts(one, "review_id", "text"), v, read_table(spark, root, "word_freqs"), d))
     vecs = review_mean_vectors(spark, root)
-    tvec = embed.vector_literal(vecs.join(target, "review_id"))
     sims = vecs.filter(F.col("review_id") != target_id).select(
         "review_id", embed.cosine(F.col("vec"), tvec).alias("sim")).filter(F.col("sim").isNotNull())
     top = sims.orderBy(F.col("sim").desc(), "review_id").limit(k)

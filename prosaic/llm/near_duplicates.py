@@ -27,7 +27,11 @@ COORDINATES = 128
 BAND_ROWS = (4, 8)
 #: In a bucket of up to this many documents every pair is compared, in larger ones each with the hub.
 SMALL_BUCKET = 10
-_SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>"
+#: In a bucket of up to this many, sets that the hub did not bring together are compared with each other too.
+MEDIUM_BUCKET = 64
+#: Up to this many pairs, their ids are sent to the texts instead of the texts to them.
+FEW_PAIRS = 500_000
+_SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
 
 def circulant_signature(shingles: np.ndarray, coordinates: int = COORDINATES) -> np.ndarray:
@@ -57,11 +61,22 @@ def band_keys(signature: np.ndarray, rows: tuple[int, ...] = BAND_ROWS) -> np.nd
     return np.concatenate(keys).view(np.int64)
 
 
+def signature_sketch(signature: np.ndarray) -> np.ndarray:
+    """One bit of each coordinate, 64 to a number; unlike sets differ in more of them."""
+    return np.packbits((signature & 1).astype(np.uint8)).view(np.int64)
+
+
+def most_different_bits(percent: int, coordinates: int = COORDINATES) -> int:
+    """Bits in which the sketches of sets at this similarity differ, and five standard deviations more."""
+    half = (1 - percent / 100) / 2
+    return int(coordinates * half + 5 * (coordinates * half * (1 - half)) ** 0.5)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     import hashlib
 
     for batch in batches:
-        counts, keys, bands = [], [], []
+        counts, keys, bands, sketches = [], [], [], []
         for _, data, offsets in text_blocks(batch.column("text")):
             words, rows = word_hashes(data, offsets)
             cuts = row_slices(rows, len(offsets) - 1)
@@ -69,12 +84,14 @@ def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
                 found = np.unique(shingle_hashes(words[lo:hi], size))
                 counts.append(len(found))
                 keys.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                bands.append(band_keys(circulant_signature(found)) if len(found) else np.zeros(0, np.int64))
+                signature = circulant_signature(found)
+                bands.append(band_keys(signature) if len(found) else np.zeros(0, np.int64))
+                sketches.append(signature_sketch(signature).tolist())
         ends = np.concatenate([[0], np.cumsum([len(x) for x in bands])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(bands) if bands else [], pa.int64()))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), lists],
-            names=["doc_id", "n_shingles", "set_key", "bands"])
+            [batch.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), lists,
+             pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", "n_shingles", "set_key", "bands", "sketch"])
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -94,16 +111,20 @@ def _confirmed(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> It
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct sets ``(doc_id, n_shingles, bands)`` that share a band.
+def shared_bands(sets: DataFrame) -> DataFrame:
+    """``(key, doc_id, n_shingles, n)`` for every band that ``n`` > 1 of the distinct sets share."""
+    rows = sets.select(F.explode("bands").alias("key"), "doc_id", "n_shingles")
+    shared = cut_lineage(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
+    return cut_lineage(rows.join(shared, "key"))
+
+
+def candidate_pairs(hits: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of sets that share a band, from ``shared_bands``.
 
     Their number grows with the rows, not with the square of a bucket: in a
     large bucket each set meets the hub, the one whose bands are shared the
     most, which in a group of edited copies is the version nearest to all.
     """
-    rows = sets.select(F.explode("bands").alias("key"), "doc_id", "n_shingles")
-    shared = cut_lineage(rows.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"))
-    hits = cut_lineage(rows.join(shared, "key"))
     fame = cut_lineage(hits.groupBy("doc_id").agg(F.sum("n").alias("fame")))
     hubs = cut_lineage(hits.filter(F.col("n") > SMALL_BUCKET).join(fame, "doc_id").groupBy("key").agg(
         F.max(F.struct("fame", (-F.col("doc_id")).alias("low"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))).alias("hub")))
@@ -119,6 +140,33 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
+def pairs_across(hits: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in a medium bucket that are still in different components, if their sketches are alike.
+
+    Copies with many edits may be near each other but not near the hub. They
+    share an edited place, so they meet in a bucket without most of the group.
+    ``nodes`` holds ``doc_id, sketch, component`` of the distinct sets.
+    """
+    rows = hits.filter(F.col("n").between(SMALL_BUCKET + 1, MEDIUM_BUCKET)).select("key", "doc_id", "n_shingles").join(nodes, "doc_id")
+    open_buckets = rows.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.collect_list(F.struct("doc_id", "n_shingles", "component", "sketch")).alias("m")).filter("low < high")
+    differ = lambda x, y: sum(F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(COORDINATES // 64))
+    alike = lambda x, y: ((x["doc_id"] > y["doc_id"]) & (x["component"] != y["component"])
+                          & (100 * F.least(x["n_shingles"], y["n_shingles"]) >= percent * F.greatest(x["n_shingles"], y["n_shingles"]))
+                          & (differ(x, y) <= most_different_bits(percent)))
+    return open_buckets.select("m", F.explode("m").alias("x")).select(
+        F.col("x.doc_id").alias("a"), F.explode(F.filter("m", lambda y: alike(F.col("x"), y))).alias("y")).select(
+        "a", F.col("y.doc_id").alias("b")).distinct()
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the pairs ``(a, b)`` whose texts reach the similarity on full shingle sets."""
+    linked = pairs.join(texts, pairs.a == texts.doc_id).select("a", "b", "text").alias("p").join(
+        texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), F.col("b") == F.col("hub")).select("a", "b", "text", "hub_text")
+    return linked.mapInArrow(partial(_confirmed, size=size, percent=percent), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per document its shingle count and the component of near duplicates it belongs to.
 
@@ -134,12 +182,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut_lineage(texts.mapInArrow(partial(_signatures, size=shingle_words), _SIGNATURE))
     sets = cut_lineage(signed.filter("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "n_shingles", "bands")).alias("s")).select("set_key", "s.*"))
-    pairs = cut_lineage(candidate_pairs(sets, percent))
-    linked = pairs.join(texts, pairs.a == texts.doc_id).select("a", "b", "text").alias("p").join(
-        texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), F.col("b") == F.col("hub")).select("a", "b", "text", "hub_text")
-    links = linked.mapInArrow(partial(_confirmed, size=shingle_words, percent=percent), "a long, b long")
-    groups = cut_lineage(connected_components(links))
+        F.min(F.struct("doc_id", "n_shingles", "bands", "sketch")).alias("s")).select("set_key", "s.*"))
+    hits = shared_bands(sets)
+    pairs = cut_lineage(candidate_pairs(hits, percent))
+    groups = cut_lineage(connected_components(confirmed_links(pairs, texts, shingle_words, percent)))
+    nodes = sets.join(groups, sets.doc_id == groups.node, "left").select(
+        "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
+    across = cut_lineage(pairs_across(hits, nodes, percent))
+    asked = across.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    held = texts.join(F.broadcast(asked) if across.count() <= FEW_PAIRS else asked, "doc_id", "left_semi")
+    more = confirmed_links(across, held, shingle_words, percent)
+    groups = cut_lineage(connected_components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     classes = cut_lineage(sets.join(groups, sets.doc_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")))
     return signed.join(classes, "set_key", "left").select(

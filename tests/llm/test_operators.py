@@ -70,6 +70,21 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_links_within_a_large_group_of_edited_copies(spark):
+    """400 copies with three edits each, without their common origin: few are near the one most like all."""
+    rng = random.Random(8)
+    origin, rows = prose(rng, 200).split(" "), []
+    for key in range(400):
+        words = list(origin)
+        for at in rng.sample(range(200), 3):
+            words[at] = prose(rng, 2).replace(" ", "")
+        rows.append((key, " ".join(words), None, 0, 0))
+    sets = [shingles(r[1], 5) for r in rows]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert len(links) > 500 and sum(got[i] != got[j] for i, j in links) <= len(links) // 50
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}

@@ -177,7 +177,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     n_shingles, component_id`` (smallest doc_id reachable, itself included)
     and ``kept`` (true for that one). A null text, or one without words, is
     linked with nothing and kept. Equal sets are one node of the graph, so a
-    group of exact copies costs no more than one of them.
+    group of exact copies costs no more than one of them. In a large group of
+    edited copies without their common origin, a few links can be missed.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut_lineage(texts.mapInArrow(partial(_signatures, size=shingle_words), _SIGNATURE))

@@ -28,7 +28,7 @@ BAND_ROWS = (4, 8)
 #: In a bucket of up to this many documents every pair is compared, in larger ones each with the hub.
 SMALL_BUCKET = 10
 #: In a bucket of up to this many, sets that the hub did not bring together are compared with each other too.
-MEDIUM_BUCKET = 64
+MEDIUM_BUCKET = 160
 #: Up to this many pairs, their ids are sent to the texts instead of the texts to them.
 FEW_PAIRS = 500_000
 _SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"

@@ -4,17 +4,20 @@ All work is done by native column expressions. Three patterns find assigned
 passwords and tokens, access keys and long hexadecimal strings. Any other long
 run of key characters is tested against its encoding: are its characters spread
 evenly (chi-squared), do high and low characters alternate as by chance (runs),
-and are neighbours unrelated (serial correlation)? Long words of plain letters,
-which are prose and no secrets, show how often each length passes by accident,
-and set the threshold for that length.
+and are neighbours unrelated (serial correlation)? A string that passes must
+also be unlikely as words and numbers: its chance under the letter shares of
+prose, over its chance as a random key, bounds the probability that plain text
+of its encoding and length is taken for a key. Each string is judged by itself,
+whatever else the table holds.
 """
 
 from __future__ import annotations
 
+from math import log2
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prosaic.session import cut_lineage
 from prosaic.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -25,11 +28,15 @@ LONG = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 #: Encodings in order of choice: what a string may consist of, and the size of the alphabet.
 ENCODINGS = (("^[0-9]+$", 10), ("^([0-9a-f]+|[0-9A-F]+)$", 16), ("^([a-z]+|[A-Z]+)$", 26), ("^[A-Z2-7]+$", 32),
              ("^([a-z0-9]+|[A-Z0-9]+)$", 36), ("^[A-Za-z]+$", 52), ("^[A-Za-z0-9]+$", 62), ("", 64))
-LENGTHS = (28, 40, 64)
-#: A string passes if none of its tests deviates by more standard deviations than the threshold of its length.
-THRESHOLDS = (3.0, 2.5, 2.0, 1.5, 1.0)
+#: A random string passes if none of its tests deviates by more standard deviations.
+MOST_DEVIATION = 3.0
+#: Bound on the probability that a string of words and numbers is taken for a key.
 FALSE_DISCOVERIES = 0.01
 _ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_"
+#: Letters of European prose, per mille.
+LETTERS = dict(zip("abcdefghijklmnopqrstuvwxyz", (80, 15, 30, 42, 145, 15, 19, 35, 75, 3, 8, 45, 27, 78, 60, 21, 4, 68, 70, 72, 42, 12, 12, 3, 8, 6)))
+#: What long strings of words and numbers consist of.
+LOWER, UPPER, DIGITS, SIGNS = 0.80, 0.08, 0.06, 0.06
 
 
 def match_spans(text: Column, pattern: str, matches: Column) -> Column:
@@ -49,17 +56,37 @@ def match_spans(text: Column, pattern: str, matches: Column) -> Column:
     return F.when(F.size(matches) > 0, F.aggregate(steps, state, step)["spans"]).otherwise(state["spans"])
 
 
-def deviation(token: Column) -> Column:
-    """The largest deviation, in standard deviations, of the three tests of one string."""
-    size = F.lit(64)
-    for pattern, n in reversed(ENCODINGS[:-1]):
-        size = F.when(token.rlike(pattern), n).otherwise(size)
+def plain_share(char: str) -> float:
+    """How often words and numbers have this character."""
+    if char.isdigit():
+        return DIGITS / 10
+    if not char.isalpha():
+        return SIGNS / 4
+    return (LOWER if char.islower() else UPPER) * LETTERS[char.lower()] / sum(LETTERS.values())
+
+
+def looks_random(token: Column) -> Column:
+    """Whether a string passes the three tests of its encoding and is unlikely as words and numbers.
+
+    Text without small letters is read as if it were written in them.
+    """
+    encoding = F.lit(len(ENCODINGS) - 1)
+    for i, (pattern, _) in reversed(list(enumerate(ENCODINGS[:-1]))):
+        encoding = F.when(token.rlike(pattern), i).otherwise(encoding)
+    held = ("0123456789", "0123456789abcdef", _ALPHABET[36:62], _ALPHABET[36:62] + "234567", "0123456789" + _ALPHABET[36:62],
+            _ALPHABET[10:62], _ALPHABET[:62], _ALPHABET)
+    gains = [log2(sum(map(plain_share, chars)) / size) for chars, (_, size) in zip(held, ENCODINGS)]
+    numbers = lambda xs: F.array(*[F.lit(float(x)) for x in xs])
+    bits = F.when(token.rlike("[a-z]"), numbers(-log2(plain_share(c)) for c in _ALPHABET)).otherwise(
+        numbers(-log2(plain_share(c.lower())) for c in _ALPHABET))
     codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
-    bound = F.transform(F.array(F.struct(codes.alias("c"), size.cast("double").alias("k"))), lambda t: _tests(t["c"], t["k"]))
-    return bound[0]
+    row = F.struct(codes.alias("c"), F.get(numbers(n for _, n in ENCODINGS), encoding).alias("k"), F.get(numbers(gains), encoding).alias("gain"), bits.alias("bits"))
+    surprise = lambda t: F.aggregate(t["c"], F.lit(0.0), lambda a, c: a + t["gain"] + F.coalesce(F.get(t["bits"], c - 1), F.lit(0.0)))
+    return F.transform(F.array(row), lambda t: (surprise(t) >= -log2(FALSE_DISCOVERIES)) & (_tests(t["c"], t["k"]) <= MOST_DEVIATION))[0]
 
 
 def _tests(codes: Column, size: Column) -> Column:
+    """The largest deviation, in standard deviations, of the three tests of one string."""
     n = F.size(codes).cast("double")
     total = lambda xs: F.aggregate(xs, F.lit(0.0), lambda a, x: a + x)
     squares = total(F.transform(F.array_distinct(codes), lambda d: F.pow(F.size(F.filter(codes, lambda c: c == d)).cast("double"), 2.0)))
@@ -76,23 +103,6 @@ def _tests(codes: Column, size: Column) -> Column:
     return F.greatest(F.abs(uniform), runs, serial)
 
 
-def length_class(size: Column) -> Column:
-    return sum(((size >= edge).cast("int") for edge in LENGTHS), F.lit(0))
-
-
-def length_thresholds(found: DataFrame) -> list[float]:
-    """Per length class the widest threshold at which prose makes up at most 1 % of what passes."""
-    tokens = found.select(F.explode("tokens").alias("t")).select("t.*")
-    rows = tokens.groupBy(length_class(F.col("end") - F.col("start")).alias("size")).agg(*[
-        F.sum(((F.col("deviation") <= at) & (F.col("prose") == prose)).cast("long")).alias(f"{int(prose)}_{i}")
-        for i, at in enumerate(THRESHOLDS) for prose in (False, True)]).collect()
-    chosen = [THRESHOLDS[0]] * (len(LENGTHS) + 1)
-    for r in rows:
-        passing = [at for i, at in enumerate(THRESHOLDS) if r[f"1_{i}"] <= FALSE_DISCOVERIES * max(1, r[f"0_{i}"])]
-        chosen[r["size"]] = passing[0] if passing else 0.0
-    return chosen
-
-
 def _listed(spans: Column) -> Column:
     kind = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s["kind"]), s["start"], s["end"])), ",")
@@ -114,17 +124,14 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     span = lambda pattern, name: match_spans(F.col("text"), pattern, F.col(name))
     df = df.select("doc_id", "value", "long", span(ASSIGN, "assign").alias("assign"), span(ACCESS, "access").alias("access"),
                    span(HEX, "hex").alias("hex"), span(LONG, "long").alias("spots"))
-    found = cut_lineage(df.select(
+    df = df.select(
         "doc_id", F.array_sort(F.concat(kind("assign", 0, lambda s, i: F.length(F.get("value", i)) >= 6),
                                         kind("access", 1, lambda s: s["end"] - s["start"] >= 20),
                                         kind("hex", 2, lambda s: s["end"] > s["start"]))).alias("base"),
-        F.transform("spots", lambda s, i: F.struct(s["start"], s["end"], deviation(F.get("long", i)).alias("deviation"),
-                                                   F.get("long", i).rlike("^[A-Za-z_/+-]+$").alias("prose"))).alias("tokens")))
-    limits = F.array(*[F.lit(x) for x in length_thresholds(found)])
-    random = F.filter("tokens", lambda t: ~t["prose"] & (t["deviation"] <= F.get(limits, length_class(t["end"] - t["start"])))
-                      & ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    return found.select("doc_id", "base", F.array_sort(F.concat("base", F.transform(
-        random, lambda t: F.struct(t["start"], F.lit(3).alias("kind"), t["end"])))).alias("found"))
+        F.filter("spots", lambda s, i: looks_random(F.get("long", i))).alias("random"))
+    apart = F.filter("random", lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
+    return df.select("doc_id", "base", F.array_sort(F.concat("base", F.transform(
+        apart, lambda t: F.struct(t["start"], F.lit(3).alias("kind"), t["end"])))).alias("found"))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import string
 import zlib
 from collections import Counter
 
@@ -152,6 +153,15 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_random_keys_are_found_whatever_words_a_table_holds(spark):
+    """The keys are made up for this test."""
+    keys = ["x7kq2vz9mw4tb8rj5hn3pd6c", "qzjxkvwpfybgmhqjzxwvkcub", "".join(random.Random(7).choices(string.ascii_letters, k=32))]
+    words = ["enkeitlichenzuversch", "internationalisierungen", "ANTIDISESTABLISHMENTARIANISM", "/images/2014/03/garden-party-photo"]
+    rows = [(i, x, None, 0, 0) for i, x in enumerate(keys + words * 50)]
+    got = {r.doc_id for r in secret_scan.find_secrets(spark.createDataFrame(rows, DOCS)).filter(F.size("found") > 0).collect()}
+    assert got == {0, 1, 2}
+
+
 PAGE = """<html><head><title>T</title><script>var a = "</p>";</script></head><body><header>Site <a href=/>home</a></header>
 <nav><ul><li><a href=/a>menu</a></ul></nav><div class="cookie-notice">We use cookies</div>{open}<h1>Big  news</h1><p>First <b>par</b>agraph,
 R&amp;D and more.<br>Next<!-- no --><div class="ad">Buy</div><p>Last words of the text.{close}<div id=comments><p>I like it</div>

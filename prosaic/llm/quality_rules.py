@@ -34,8 +34,8 @@ def _per(count: Column, whole: str) -> Column:
     return F.coalesce(count / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id``, counts and quality features of every text; a null text counts as empty.
+def text_statistics(docs: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The ``keys``, counts and quality features of every text; a null text counts as empty.
 
     Counts: ``n_words`` (runs other than space and tab to carriage return),
     ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines
@@ -44,11 +44,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     rest = lambda keep: F.length(F.regexp_replace(text, f"[^{keep}]+", "")).cast("long")
-    df = docs.select("doc_id", F.filter(F.split(text, SPACES, -1), lambda w: w != "").alias("words_"),
+    df = docs.select(*keys, F.filter(F.split(text, SPACES, -1), lambda w: w != "").alias("words_"),
                      F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines_"),
                      rest(r"#*$%&|<>").alias("n_symbols"), rest(r"\p{Lu}").alias("capitals"),
                      rest("!").alias("exclamations"), rest("|").alias("bars"))
-    df = df.select("doc_id", "n_symbols", "capitals", "exclamations", "bars", F.size("lines_").cast("long").alias("n_lines"),
+    df = df.select(*keys, "n_symbols", "capitals", "exclamations", "bars", F.size("lines_").cast("long").alias("n_lines"),
                    (F.size("lines_") - F.size(F.array_distinct("lines_"))).cast("long").alias("n_dup_lines"),
                    F.size("words_").cast("long").alias("n_words"),
                    F.length(F.concat_ws("", "words_")).cast("long").alias("word_chars"),
@@ -64,7 +64,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(F.transform("twice_", lambda x, i: F.least(F.coalesce(F.get("twice_", i + 1) - x, F.lit(WINDOW)), F.lit(WINDOW))),
                           F.lit(0), lambda a, b: a + b)
     df = df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("twice_")
-    return df.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return df.select(*keys, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                      _per(F.col("n_symbols"), "n_words").alias("symbols_per_word"), _per(F.col("capitals"), "word_chars").alias("capital_share"),
                      _per(F.col("exclamations"), "n_words").alias("exclamations_per_word"), _per(F.col("bars"), "n_words").alias("bars_per_word"),
                      _per(F.col("n_dup_lines"), "n_lines").alias("repeated_line_share"), _per(F.col("n_repeat_words"), "n_words").alias("repeated_word_share"),
@@ -144,19 +144,20 @@ def decision_list(rules: list[list[Condition]]) -> Column:
     return verdict.otherwise(0) if rules else F.lit(0)
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """Counts, ``base_failed``, ``kept`` and the deciding ``rule`` of every document.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 bad, 1 good; others are
     ignored). A text fails the base test with under 10 words, or if over a
     fifth of its words lie in repeated windows of five; it is not kept. Texts
-    that pass are judged by the learned list.
+    that pass are judged by the learned list. The result holds the ``keys`` of
+    each row, ``doc_id`` among them.
     """
-    stats = cut_lineage(text_statistics(docs))
+    stats = cut_lineage(text_statistics(docs, keys))
     labelled = stats.join(labels.filter("quality in (0, 1)").select("doc_id", (1 - F.col("quality")).cast("long").alias("bad")), "doc_id")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rule = decision_list(learn_rules(labelled.filter(~failed)))
-    return stats.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return stats.select(*keys, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                         failed.alias("base_failed"), (~failed & (rule == 0)).alias("kept"), rule.alias("rule"))
 
 

@@ -68,10 +68,11 @@ def golden_schedule(spark: SparkSession, shares: list[float], slots: int) -> Dat
 
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
-                block_words: int = BLOCK_WORDS) -> DataFrame:
+                block_words: int = BLOCK_WORDS, shuffle_by: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """How much of each document a mix of ``share`` times all words takes.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. The sources, by code
+    ``docs`` has a unique ``doc_id``, ``text`` and ``source``; a hash of the
+    columns ``shuffle_by`` shuffles the documents of a source. The sources, by code
     point with null last, take ``weights`` in turn; a source may be used up
     to twice. Returns ``doc_id, size, source_size, target, taken``, and
     ``first_slot``, the place of the document's first block in the schedule
@@ -80,7 +81,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     never taken. Every source has a row on the driver, documents have none.
     """
     spark = docs.sparkSession
-    sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size")))
+    sized = cut_lineage(docs.select("doc_id", "source", word_count("text").alias("size"), F.xxhash64(*shuffle_by).alias("shuffled")))
     table = sorted(sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect(),
                    key=lambda r: (r.source is None, r.source or ""))
     sizes, rows = [r["size"] for r in table], sum(r.n for r in table)
@@ -88,7 +89,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     sources = spark.createDataFrame([(i, r.source, r["size"], t) for i, (r, t) in enumerate(zip(table, targets))],
                                     "source_no int, name string, source_size long, target double")
     numbered = sized.join(sources, F.col("source").eqNullSafe(F.col("name"))).select(
-        "doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id").alias("shuffled"))
+        "doc_id", "size", "source_no", "source_size", "target", "shuffled")
     laid = cut_lineage(with_running_total(numbered, "source_no", hash_stretch("shuffled", rows),
                                           ["shuffled", "doc_id"], "size", "start").drop("shuffled"))
     slots = round(sum(targets) / block_words)

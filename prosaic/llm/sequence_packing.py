@@ -31,7 +31,7 @@ PROBLEM_PIECES = 4000
 ISLANDS = 2
 EPOCHS = 2
 PARENTS = 4
-GENERATIONS = 4
+GENERATIONS = 6
 #: The split pattern of the byte-level vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"

@@ -255,3 +255,9 @@ def test_genetic_search_saves_bins():
     found = sequence_packing.evolve(lengths, 1024, [], 1)
     assert len(found) <= len(start) and sorted(x for b in found for x in b[1:]) == list(range(300))
     assert all(b[0] == sum(lengths[x] for x in b[1:]) <= 1024 for b in found)
+
+
+def test_genetic_search_goes_on_after_four_generations():
+    rng = random.Random(36)
+    lengths = [rng.randint(200, 520) for _ in range(300)]
+    assert len(sequence_packing.evolve(lengths, 1024, [], 1)) <= 112

@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prosaic.session import cut_lineage
+from prosaic.session import cut_lineage, new_folder
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read back, with their true size.
+
+    A checkpoint keeps the size that Spark estimated for the plan before it.
+    Each join multiplies the estimates of its sides, so over many rounds they
+    would grow to numbers that take minutes to multiply.
+    """
+    path = new_folder(df.sparkSession, "rounds")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:
@@ -35,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                             .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
         low = _lowest_neighbour(edges)
         joined = edges.join(low, "a")
-        edges = cut_lineage(joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
+        edges = stored(joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
                             .unionAll(low.select("a", F.col("low").alias("b")))
                             .filter("a <> b").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()

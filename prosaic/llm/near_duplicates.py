@@ -25,12 +25,13 @@ COORDINATES = 128
 #: Rows of a band: with 4, two sets of similarity 0.8 share no band of 32 once in 10 million times;
 #: with 8, groups of documents that share only a passage fall apart.
 BAND_ROWS = (4, 8)
-#: In a bucket of up to this many documents every pair is compared, in larger ones each with the hub.
+#: In a bucket of up to this many documents all pairs are compared at once, in larger ones each with the hub first.
 SMALL_BUCKET = 10
-#: In a bucket of up to this many, sets that the hub did not bring together are compared with each other too.
-MEDIUM_BUCKET = 160
-#: Up to this many pairs, their ids are sent to the texts instead of the texts to them.
-FEW_PAIRS = 500_000
+#: Sets, and shingles of sets, that are compared with each other in one step.
+TILE_SETS = 512
+TILE_SHINGLES = 1 << 20
+#: Up to this many documents, their ids are sent to the texts instead of the texts to them.
+FEW_DOCUMENTS = 500_000
 _SIGNATURE = "doc_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
 
 
@@ -140,24 +141,132 @@ def candidate_pairs(hits: DataFrame, percent: int) -> DataFrame:
         F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct()
 
 
-def pairs_across(hits: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in a medium bucket that are still in different components, if their sketches are alike.
+def spanning_pairs(near: np.ndarray) -> list[tuple[int, int]]:
+    """Pairs that connect all rows that a symmetric matrix of links connects: fewer than it has rows."""
+    pairs, unseen = [], near.any(axis=1)
+    for start in np.flatnonzero(unseen):
+        found = [start] if unseen[start] else []
+        unseen[start] = False
+        while found:
+            at = found.pop()
+            new = np.flatnonzero(near[at] & unseen)
+            unseen[new] = False
+            pairs += [(int(x), int(at)) for x in new]
+            found += new.tolist()
+    return pairs
 
-    Copies with many edits may be near each other but not near the hub. They
-    share an edited place, so they meet in a bucket without most of the group.
-    ``nodes`` holds ``doc_id, sketch, component`` of the distinct sets.
+
+def _apart(components: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets may have a link that still matters: in different components and of similar size."""
+    least, most = np.minimum(sizes[:, None], sizes), np.maximum(sizes[:, None], sizes)
+    return (components[:, None] != components) & (100 * least >= percent * most)
+
+
+def alike_sketches(rows: np.ndarray, _: bytes, percent: int) -> np.ndarray:
+    """Sets whose sketches differ in no more bits than those of similar sets do."""
+    differ = sum(np.bitwise_count(rows[c][:, None] ^ rows[c]) for c in ("sketch0", "sketch1"))
+    return _apart(rows["component"], rows["n_shingles"], percent) & (differ <= most_different_bits(percent))
+
+
+def alike_sets(rows: np.ndarray, shingles: bytes, percent: int) -> np.ndarray:
+    """Sets that reach the similarity: products of 0-1 matrices of their common shingles give the shared sizes."""
+    sizes = rows["n_shingles"]
+    _, column, uses = np.unique(np.frombuffer(shingles, np.uint64), return_inverse=True, return_counts=True)
+    row, common = np.repeat(np.arange(len(rows)), sizes), uses > 1
+    place = np.cumsum(common) - 1
+    row, column = row[common[column]], place[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column, shared = row[order], column[order], np.zeros((len(rows), len(rows)), np.float64)
+    for at in range(0, int(common.sum()), 4096):
+        lo, hi = np.searchsorted(column, (at, at + 4096))
+        block = np.zeros((len(rows), 4096), np.float32)
+        block[row[lo:hi], column[lo:hi] - at] = 1
+        shared += block @ block.T
+    return _apart(rows["component"], sizes, percent) & (100 * shared >= percent * (sizes[:, None] + sizes - shared))
+
+
+_ROW = np.dtype([("doc_id", "<i8"), ("component", "<i8"), ("n_shingles", "<i8"), ("sketch0", "<i8"), ("sketch1", "<i8")])
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows of one group, packed; rows come sorted by group and component."""
+    for batch in batches:
+        rows = np.zeros(batch.num_rows, _ROW)
+        for name in _ROW.names:
+            rows[name] = batch.column(name).to_numpy()
+        shingles, groups = batch.column("shingles"), batch.column("group").to_numpy()
+        tiles, start, held = [], 0, 0
+        for at in range(batch.num_rows):
+            held += int(rows["n_shingles"][at])
+            if at + 1 == batch.num_rows or groups[at + 1] != groups[at] or at + 1 - start == TILE_SETS or held >= TILE_SHINGLES:
+                part = rows[start:at + 1]
+                tiles.append((int(groups[at]), int(part["doc_id"][0]), int(part["component"].min()), int(part["component"].max()), part.tobytes(),
+                              b"".join(x.as_py() or b"" for x in shingles[start:at + 1])))
+                start, held = at + 1, 0
+        types = [pa.int64()] * 4 + [pa.binary()] * 2
+        yield pa.RecordBatch.from_arrays([pa.array([t[i] for t in tiles], t_) for i, t_ in enumerate(types)],
+                                         names=["group", "first", "low", "high", "rows", "shingles"])
+
+
+def _linked(batches: Iterator[pa.RecordBatch], alike, percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs that connect the sets of two tiles as ``alike`` links them."""
+    for batch in batches:
+        for tile in batch.to_pylist():
+            rows, shingles = np.frombuffer(tile["rows"], _ROW), tile["shingles"]
+            if tile["first"] != tile["first2"]:
+                rows, shingles = np.concatenate([rows, np.frombuffer(tile["rows2"], _ROW)]), shingles + tile["shingles2"]
+            pairs = np.array(spanning_pairs(alike(rows, shingles, percent)), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(rows["doc_id"][pairs[:, i]]) for i in (0, 1)], names=["a", "b"])
+
+
+def links_across(sets: DataFrame, alike, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` that connect the sets of each group as all its links between components would.
+
+    ``sets`` holds ``group``, the columns of a tile's rows and ``shingles``.
+    All sets of a group that are in different components are compared, tile by
+    tile, in tasks that hold two tiles each. The pairs are fewer than the sets
+    of the tiles. Tiles follow the components, so that large components are
+    not compared with themselves.
+    """
+    order = ["group", "component", "doc_id"]
+    tiles = cut_lineage(sets.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+        _tiles, "group long, first long, low long, high long, rows binary, shingles binary"))
+    other = tiles.select("group", *[F.col(c).alias(c + "2") for c in ("first", "low", "high", "rows", "shingles")])
+    apart = (F.col("first") <= F.col("first2")) & (F.least("low", "low2") < F.greatest("high", "high2"))
+    alone = F.col("first") == F.col("first2")
+    return tiles.join(other, "group").filter(apart).select(
+        "first", "rows", "shingles", "first2", *[F.when(~alone, F.col(c)).alias(c) for c in ("rows2", "shingles2")]).mapInArrow(
+        partial(_linked, alike=alike, percent=percent), "a long, b long").distinct()
+
+
+def _shingle_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The sorted shingle hashes of every text in place of the text."""
+    for batch in batches:
+        found = []
+        for _, data, offsets in text_blocks(batch.column("text")):
+            words, rows = word_hashes(data, offsets)
+            cuts = row_slices(rows, len(offsets) - 1)
+            found += [np.unique(shingle_hashes(words[lo:hi], size)).tobytes() for lo, hi in zip(cuts[:-1], cuts[1:])]
+        yield batch.drop_columns(["text"]).append_column("shingles", pa.array(found, pa.binary()))
+
+
+def links_in_crowds(hits: DataFrame, nodes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between components that the hubs did not find, as pairs that connect the same sets.
+
+    Copies with many edits may be near each other but not near the hub. First
+    the sketches of all sets in a large bucket are compared; sets that they
+    chain together form a crowd. Then all sets of a crowd are compared in
+    full, once, whatever number of buckets they share. ``nodes`` holds
+    ``doc_id, n_shingles, sketch, component`` of the distinct sets.
     """
-    rows = hits.filter(F.col("n").between(SMALL_BUCKET + 1, MEDIUM_BUCKET)).select("key", "doc_id", "n_shingles").join(nodes, "doc_id")
-    open_buckets = rows.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"),
-        F.collect_list(F.struct("doc_id", "n_shingles", "component", "sketch")).alias("m")).filter("low < high")
-    differ = lambda x, y: sum(F.bit_count(x["sketch"][i].bitwiseXOR(y["sketch"][i])) for i in range(COORDINATES // 64))
-    alike = lambda x, y: ((x["doc_id"] > y["doc_id"]) & (x["component"] != y["component"])
-                          & (100 * F.least(x["n_shingles"], y["n_shingles"]) >= percent * F.greatest(x["n_shingles"], y["n_shingles"]))
-                          & (differ(x, y) <= most_different_bits(percent)))
-    return open_buckets.select("m", F.explode("m").alias("x")).select(
-        F.col("x.doc_id").alias("a"), F.explode(F.filter("m", lambda y: alike(F.col("x"), y))).alias("y")).select(
-        "a", F.col("y.doc_id").alias("b")).distinct()
+    known = nodes.select("doc_id", "component", "n_shingles", F.col("sketch")[0].alias("sketch0"), F.col("sketch")[1].alias("sketch1"))
+    large = hits.filter(F.col("n") > SMALL_BUCKET).select(F.col("key").alias("group"), "doc_id").join(known, "doc_id")
+    close = links_across(cut_lineage(large.withColumn("shingles", F.lit(None).cast("binary"))), alike_sketches, percent)
+    crowds = cut_lineage(connected_components(close).select(F.col("node").alias("doc_id"), F.col("component").alias("group")))
+    few = crowds.count() <= FEW_DOCUMENTS
+    members = texts.join(F.broadcast(crowds) if few else crowds, "doc_id").mapInArrow(
+        partial(_shingle_sets, size=size), "doc_id long, group long, shingles binary")
+    return links_across(cut_lineage(members.join(known, "doc_id")), alike_sets, percent)
 
 
 def confirmed_links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -177,8 +286,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     n_shingles, component_id`` (smallest doc_id reachable, itself included)
     and ``kept`` (true for that one). A null text, or one without words, is
     linked with nothing and kept. Equal sets are one node of the graph, so a
-    group of exact copies costs no more than one of them. In a large group of
-    edited copies without their common origin, a few links can be missed.
+    group of exact copies costs no more than one of them.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     signed = cut_lineage(texts.mapInArrow(partial(_signatures, size=shingle_words), _SIGNATURE))
@@ -187,12 +295,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     hits = shared_bands(sets)
     pairs = cut_lineage(candidate_pairs(hits, percent))
     groups = cut_lineage(connected_components(confirmed_links(pairs, texts, shingle_words, percent)))
-    nodes = sets.join(groups, sets.doc_id == groups.node, "left").select(
-        "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component"))
-    across = cut_lineage(pairs_across(hits, nodes, percent))
-    asked = across.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    held = texts.join(F.broadcast(asked) if across.count() <= FEW_PAIRS else asked, "doc_id", "left_semi")
-    more = confirmed_links(across, held, shingle_words, percent)
+    nodes = cut_lineage(sets.join(groups, sets.doc_id == groups.node, "left").select(
+        "doc_id", "n_shingles", "sketch", F.coalesce("component", "doc_id").alias("component")))
+    more = links_in_crowds(hits, nodes, texts, shingle_words, percent)
     groups = cut_lineage(connected_components(more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     classes = cut_lineage(sets.join(groups, sets.doc_id == groups.node, "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id")))

@@ -71,19 +71,33 @@ def test_near_duplicates(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-def test_links_within_a_large_group_of_edited_copies(spark):
-    """400 copies with three edits each, without their common origin: few are near the one most like all."""
-    rng = random.Random(8)
-    origin, rows = prose(rng, 200).split(" "), []
-    for key in range(400):
+def edited_copies(rng, n, edits, length=200):
+    """Copies of a text without the text itself; edits come from a small stock, so that copies share some."""
+    origin = prose(rng, length).split(" ")
+    stock = [(rng.randrange(length), prose(rng, 2).replace(" ", "")) for _ in range(length)]
+    for _ in range(n):
         words = list(origin)
-        for at in rng.sample(range(200), 3):
-            words[at] = prose(rng, 2).replace(" ", "")
-        rows.append((key, " ".join(words), None, 0, 0))
+        for at, word in rng.sample(stock, edits):
+            words[at] = word
+        yield " ".join(words)
+
+
+@pytest.mark.parametrize("n,edits", [(400, 3), (900, 5), (3000, 5), (600, 9)])
+def test_links_within_a_large_group_of_edited_copies(spark, n, edits):
+    """Few copies are near the one most like all, yet no link is lost."""
+    rows = [(i, t, None, 0, 0) for i, t in enumerate(edited_copies(random.Random(8), n, edits))]
     sets = [shingles(r[1], 5) for r in rows]
-    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    names = {x: i for i, x in enumerate(sorted(set().union(*sets)))}
+    matrix = np.zeros((n, len(names)), np.float32)
+    for i, own in enumerate(sets):
+        matrix[i, [names[x] for x in own]] = 1
+    shared, sizes = matrix @ matrix.T, matrix.sum(axis=1)
+    linked = 100 * shared >= 80 * (sizes[:, None] + sizes - shared)
+    want = np.arange(n)
+    while (lower := np.where(linked, want, n).min(axis=1)).tolist() != want.tolist():
+        want = lower
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
-    assert len(links) > 500 and sum(got[i] != got[j] for i, j in links) <= len(links) // 50
+    assert [got[i] for i in range(n)] == want.tolist() and linked.sum() > n
 
 
 def test_components_of_chains_and_stars(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prosaic.functions import text as tx
+from prosaic.functions.patterns import select_words
 from prosaic.functions.stem import stem_tokens_udf
 
 
@@ -70,7 +71,7 @@ def feature_counts(docs: DataFrame, id_col: str, text: str = "text", ns: tuple[i
     lower-cased and stemmed; tokens in ``stop_words``, or not in
     ``keep_words``, go; the n-grams of each length in ``ns`` are counted.
     Both lists are compared with the tokens as they then are, so with stems if
-    ``stems``. Null and empty texts have no rows. Trim the result with
+    ``stems``; words to keep may hold ``*`` for any further characters. Null and empty texts have no rows. Trim the result with
     ``vocabulary`` and ``match_vocabulary``.
     """
     source = tx.split_contractions(F.col(text)) if contractions else F.col(text)
@@ -79,7 +80,7 @@ def feature_counts(docs: DataFrame, id_col: str, text: str = "text", ns: tuple[i
         tokens = stem_tokens_udf(tokens)
     tokens = remove_terms(tokens, stop_words or [])
     if keep_words is not None:
-        tokens = F.filter(tokens, lambda t: t.isin(sorted(set(keep_words))))
+        tokens = select_words(tokens, sorted(set(keep_words)))
     return term_counts(docs.select(id_col, tokens.alias("_tokens")), id_col, tx.ngram_range(F.col("_tokens"), ns))
 
 

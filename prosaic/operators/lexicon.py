@@ -29,6 +29,11 @@ def term_list(lexicons: DataFrame, name: str) -> list[str]:
     return [r.term for r in rows]
 
 
+def category_patterns(lexicons: DataFrame, name: str, category: str) -> list[str]:
+    """Words and prefix patterns of one category, as a size-checked Python list."""
+    return sorted(term_list(lexicons.filter(F.col("category") == category), name))
+
+
 def resolve_patterns(vocab: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Match distinct tokens to dictionary entries.
 

@@ -10,6 +10,7 @@ from prosaic.operators import dfm, embed, stats
 from prosaic.operators import lexicon as lx
 from prosaic.plans import common as c
 from prosaic.plans.common import DISTINCT_COMPLAINTS, DISTINCT_REVIEWS
+from prosaic.session import cut_lineage
 from prosaic.sources.tables import read_table
 
 DEFAULT_TARGET = "the food was delicious and the staff friendly"
@@ -50,17 +51,25 @@ def embedding_pca_trim(spark: SparkSession, root: str, k: int = 1) -> DataFrame:
     return embed.pca_trim(vecs, "review_id", d, k)
 
 
-def similarity_to_target(spark: SparkSession, root: str, target: str = DEFAULT_TARGET) -> DataFrame:
-    """Cosine of every review's weighted mean vector to that of a target text."""
+def similarity_to_target(spark: SparkSession, root: str, target: str = DEFAULT_TARGET, trim: int = 0) -> DataFrame:
+    """Cosine of every review's weighted mean vector to that of a target text.
+
+    With ``trim``, that many principal directions which reviews and target
+    share are removed from both first.
+    """
     v, d = _vectors(spark, root)
     freqs = read_table(spark, root, "word_freqs")
     t = spark.createDataFrame([(0, target)], "tid long, text string")
-    tvec = embed.vector_literal(embed.mean_vectors(t, "tid", _letter_counts(t, "tid", "text"), v, freqs, d))
+    tvec = embed.mean_vectors(t, "tid", _letter_counts(t, "tid", "text"), v, freqs, d)
     vecs = review_mean_vectors(spark, root)
-    return vecs.select("review_id", embed.cosine(F.col("vec"), tvec).alias("sim"))
+    if trim:
+        vecs = cut_lineage(vecs)
+        sims = embed.joint_similarity(vecs, "review_id", tvec, d, trim)
+        return vecs.select("review_id").join(sims, "review_id", "left")
+    return vecs.select("review_id", embed.cosine(F.col("vec"), embed.vector_literal(tvec)).alias("sim"))
 
 
-def _vector_sql(source: str, id_col: str, text: str, weighted: bool) -> str:
+def vector_sql(source: str, id_col: str, text: str, weighted: bool) -> str:
     """DuckDB reference: summed or weighted-mean word vectors per document."""
     w = "1e-3 / (1e-3 + f.freq_avg / 1e6)" if weighted else "1.0"
     fj = "JOIN word_freqs f ON f.word = o.word" if weighted else ""
@@ -80,20 +89,20 @@ FROM docs LEFT JOIN a ON a.id = docs.id LEFT JOIN c ON c.id = docs.id
 """
 
 
-DOC_EMBEDDING_SUM_SQL = _vector_sql(DISTINCT_REVIEWS, "review_id", "text", False)
+DOC_EMBEDDING_SUM_SQL = vector_sql(DISTINCT_REVIEWS, "review_id", "text", False)
 DOC_EMBEDDING_WEIGHTED_SQL = ("SELECT review_id, vec FROM (" +
-                              _vector_sql(DISTINCT_REVIEWS, "review_id", "text", True) + ")")
+                              vector_sql(DISTINCT_REVIEWS, "review_id", "text", True) + ")")
 
 
-def _cos_sql(a: str, b: str) -> str:
+def cosine_sql(a: str, b: str) -> str:
     return (f"CASE WHEN sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b})) > 0 THEN "
             f"list_dot_product({a}, {b}) / (sqrt(list_dot_product({a}, {a})) * sqrt(list_dot_product({b}, {b}))) END")
 
 
 SIMILARITY_TO_TARGET_SQL = f"""
-WITH r AS ({_vector_sql(DISTINCT_REVIEWS, "review_id", "text", True)}),
-t AS ({_vector_sql("(SELECT 0 AS tid, '" + DEFAULT_TARGET + "' AS text)", "tid", "text", True)})
-SELECT r.review_id, {_cos_sql("r.vec", "t.vec")} AS sim FROM r, t
+WITH r AS ({vector_sql(DISTINCT_REVIEWS, "review_id", "text", True)}),
+t AS ({vector_sql("(SELECT 0 AS tid, '" + DEFAULT_TARGET + "' AS text)", "tid", "text", True)})
+SELECT r.review_id, {cosine_sql("r.vec", "t.vec")} AS sim FROM r, t
 """
 
 
@@ -144,8 +153,8 @@ pu AS (SELECT list_transform(dv, lambda x: x / sqrt(list_dot_product(dv, dv))) A
 e AS (SELECT unnest(dv) AS x, unnest(range(len(dv))) AS i FROM pu),
 m AS (SELECT list(mx ORDER BY i) AS m FROM (SELECT i, avg(x) AS mx FROM e GROUP BY i)),
 ax AS (SELECT list_transform(m, lambda x: x / sqrt(list_dot_product(m, m))) AS axis FROM m),
-r AS ({_vector_sql(DISTINCT_REVIEWS, "review_id", "text", False)})
-SELECT r.review_id, {_cos_sql("r.vec", "ax.axis")} AS score FROM r, ax
+r AS ({vector_sql(DISTINCT_REVIEWS, "review_id", "text", False)})
+SELECT r.review_id, {cosine_sql("r.vec", "ax.axis")} AS score FROM r, ax
 """
 
 
@@ -178,12 +187,12 @@ def dictionary_vector_similarity(spark: SparkSession, root: str, category: str =
 
 
 DICTIONARY_VECTOR_SQL = f"""
-WITH r AS ({_vector_sql(DISTINCT_COMPLAINTS, "complaint_id", "narrative", True)}),
+WITH r AS ({vector_sql(DISTINCT_COMPLAINTS, "complaint_id", "narrative", True)}),
 td AS (SELECT 0 AS tid, string_agg(term, ' ' ORDER BY term) AS text FROM (
         SELECT DISTINCT lower(trim(term)) AS term FROM lexicon_terms
         WHERE lexicon = 'tone_fin' AND category = 'negative' AND NOT suffix(lower(trim(term)), '*'))),
-t AS ({_vector_sql("td", "tid", "text", True)})
-SELECT r.complaint_id, {_cos_sql("r.vec", "t.vec")} AS sim FROM r, t
+t AS ({vector_sql("td", "tid", "text", True)})
+SELECT r.complaint_id, {cosine_sql("r.vec", "t.vec")} AS sim FROM r, t
 """
 
 

@@ -39,6 +39,10 @@ SCHEMAS: dict[str, T.StructType] = {
                                  ("token", _S), ("lemma", _S), ("pos", _S), ("tag", _S),
                                  ("head_token_id", _I), ("dep_rel", _S), ("entity", _S),
                                  ("nounphrase", _S)),
+    "review_parses": _schema(("doc_id", _L), ("sentence_id", _I), ("token_id", _I),
+                             ("token", _S), ("lemma", _S), ("pos", _S), ("tag", _S),
+                             ("head_token_id", _I), ("dep_rel", _S), ("entity", _S),
+                             ("nounphrase", _S)),
     "lexicon_terms": _schema(("lexicon", _S), ("term", _S), ("category", _S), ("weight", _D)),
     "word_vectors": _schema(("word", _S), ("vec", T.ArrayType(T.FloatType()))),
     "word_freqs": _schema(("word", _S), ("freq_avg", _D)),

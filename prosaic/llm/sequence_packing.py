@@ -46,7 +46,8 @@ class TokenIds:
     `tiktoken` gives the same ids from the same vocabulary at several times the
     speed, so it does the work; its file of ranks lies beside the tokenizer's
     and differs in the ending. A text that spells out a special token goes
-    through `tokenizers`, which turns it into that token.
+    through `tokenizers`, which turns it into that token, and so does one with
+    a run of blanks too long for `tiktoken`'s pattern search.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -60,9 +61,12 @@ class TokenIds:
         self.encoding = tiktoken.Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if any(x in text for x in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+        if not any(x in text for x in self.special):
+            try:
+                return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4", copy=False)
+            except ValueError:  # the search ran out of stack
+                pass
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -35,8 +35,11 @@ NOTICES = frozenset("ad ads advert adverts advertisement advertising adsense ban
                     "consent contentinfo cookie cookies disqus footer gdpr menu modal nav navbar navigation newsletter notice pager "
                     "pagination popup promo promoted recommended related replies reply respond search share sharing sidebar signup social "
                     "sponsor sponsored subscribe subscription toolbar widget".split())
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b(?:[^>"']|"[^"]*"|'[^']*')*>.*?(?:</\1\s*>|\Z)"""
-                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.S | re.I)
+#: A quote opens a value only after an equals sign; elsewhere it is a character like others. A tag cut off by the page's
+#: end ends there. No part of a tag is read twice, so the time grows with the page whatever quotes are left open.
+_ATTRIBUTES = r"""(?>[^>=]+|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b{_ATTRIBUTES}(?:>|\Z).*?(?:</\1\s*>|\Z)"""
+                    rf"""|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
 _MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -69,7 +72,7 @@ def page_tokens(html: str) -> Iterator[Token]:
     Stray and missing end tags are forgiven: an end tag closes the elements
     opened since its start tag, and is ignored when there is none.
     """
-    open_, apart, main = [], 0, 0  # elements as (name, set apart, main)
+    open_, names, apart, main = [], Counter(), 0, 0  # elements as (name, set apart, main)
     for m in _TOKEN.finditer(html):
         text, end, name = m[0], m[2], m[3]
         if name is None:
@@ -81,14 +84,16 @@ def page_tokens(html: str) -> Iterator[Token]:
             continue
         name = name.lower()
         if end:
-            if any(x[0] == name for x in open_):
+            if names[name]:
                 while True:
                     last, was_apart, was_main = open_.pop()
+                    names[last] -= 1
                     apart, main = apart - was_apart, main - was_main
                     if last == name:
                         break
         elif name not in VOID and not m[4].endswith("/") and name not in ("p", "li", "td", "th", "tr", "dt", "dd"):
             open_.append((name, set_apart(name, m[4], main > 0), name in MAIN))
+            names[name] += 1
             apart, main = apart + open_[-1][1], main + open_[-1][2]
         yield "tag", "apart" if apart else name, "" if name in INLINE else " "
 
@@ -120,9 +125,9 @@ def learn_weights(pages: DataFrame, most: int = FIT_PAGES) -> dict[tuple[str, st
     text, and as the surroundings ("stray") where it does.
     """
     place = F.xxhash64("url", "page_id")
-    share = min(1.0, 2 * most / max(1, pages.count()))  # so that few pages are sorted, however many there are
-    marked = pages.filter(place / F.lit(2.0**64) + 0.5 <= share).filter(
-        F.lower("html").rlike("<(article|main)[ >]")).orderBy(place).limit(most)
+    marked = pages.filter(F.col("html").rlike("(?i)<(article|main)[ >]"))
+    share = min(1.0, 2 * most / max(1, marked.count()))  # so that few pages are sorted, however many there are
+    marked = marked.filter(place / F.lit(2.0**64) + 0.5 <= share).orderBy(place).limit(most)
     rows = marked.select("html").repartition(8).mapInArrow(_counted, "kind string, feature string, inside boolean, n long").groupBy(
         "kind", "feature").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"), F.sum("n").alias("n")).collect()
     weights = dict(WEIGHTS)

@@ -10,6 +10,7 @@ import os
 import random
 import re
 import string
+import time
 import zlib
 from collections import Counter
 
@@ -20,11 +21,17 @@ from pyspark.sql import functions as F
 from prosaic.llm import (near_duplicates, page_text, quality_rules, repeated_passages, repeated_strings, secret_scan,
                          sequence_packing, source_mixing, token_counts, vector_search)
 from prosaic.llm.components import connected_components
+from prosaic.llm.text_hashing import shingle_hashes, word_hashes
 
 DOCS = "doc_id long, text string, source string, words_ int, n int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+def text_shingles(text, size=5):
+    data = np.frombuffer(text.encode(), np.uint8)
+    return shingle_hashes(word_hashes(data, np.array([0, len(data)]))[0], size)
+
+
 def prose(rng, n):
     return " ".join("".join(rng.choice("abdeghilmnorstu") for _ in range(rng.randint(2, 8))) for _ in range(n))
 
@@ -130,6 +137,26 @@ def test_shared_passages(docs, empty):
     assert repeated_passages.shared_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize("edits", [0, 1, 3])
+def test_edited_passages_are_linked_as_by_brute_force(spark, edits):
+    """200 documents share a paragraph, each with its own edits; similar passages must get one id."""
+    rng = random.Random(9)
+    rows = [(i, f"{prose(rng, 30)} {t} {prose(rng, 30)}", None, 0, 0) for i, t in enumerate(edited_copies(rng, 200, edits, 60))]
+    found = [(r.doc_id, r.start, r.passage_id) for r in repeated_passages.shared_passages(spark.createDataFrame(rows, DOCS)).collect()]
+    texts = {r[0]: r[1].split(" ") for r in rows}
+    sets = {}
+    for key, text in texts.items():
+        for at in repeated_passages.passage_starts(text_shingles(" ".join(text))):
+            sets[key, int(at)] = frozenset(tuple(text[i:i + 5]) for i in range(at, at + 21))
+    names = {(d, s): p for d, s, p in found}
+    distinct = {x: k for k, x in sets.items()}
+    pairs = [(distinct[a], distinct[b]) for a in distinct for b in distinct
+             if distinct[a][0] != distinct[b][0] and len(a & b) * 100 >= 80 * len(a | b)]
+    kept = sum(names.get(a, a) == names.get(b, b) for a, b in pairs)
+    assert {d for d, _, _ in found} == set(texts) or edits and len({d for d, _, _ in found}) > 100
+    assert kept >= 0.95 * len(pairs)
+
+
 def test_text_statistics_and_rules(spark, docs, texts, empty):
     got = {r.doc_id: r for r in quality_rules.text_statistics(docs).collect()}
     for key, text in enumerate(texts):
@@ -192,6 +219,16 @@ def test_page_text(spark):
     assert got[3].text == got[4].text == ""
 
 
+def test_quotes_in_tags():
+    read = lambda html: page_text.main_text(html, page_text.WEIGHTS)
+    page = "<article><p>One two</p><p data-x=it's>Three four five don't stop</p><p title='a > b' id=x\">six</p></article>"
+    assert read(page) == "One two Three four five don't stop six"
+    start = time.monotonic()
+    for part in ("<a href=\"x>word ", "<a b='c ", "<p a=\"b' ", "<div></b>", "<i "):
+        read(part * (1_000_000 // len(part)))
+    assert time.monotonic() - start < 30
+
+
 def test_mix(docs, texts, empty):
     got = source_mixing.mix_sources(docs, block_words=8).collect()
     assert {r.doc_id: r["size"] for r in got} == {i: len(WORD.findall(t or "")) for i, t in enumerate(texts)}
@@ -262,6 +299,12 @@ def test_packing(spark, docs, texts, empty):
     assert sequence_packing.pack_documents(empty, path).count() == 0
 
 
+def test_packing_of_long_blanks():
+    tokens = sequence_packing.TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 1_500_000):
+        assert tokens(text).tolist() == tokens.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_genetic_search_saves_bins():
     rng = random.Random(4)
     lengths = [rng.randint(200, 520) for _ in range(300)]

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from prosaic.session import cut_lineage, new_folder
 
 
+#: Up to this many links, one task joins them faster than many could share them out.
+FEW_LINKS = 200_000
+
+
 def stored(df: DataFrame) -> DataFrame:
     """The rows written to the shared folder and read back, with their true size.
 
@@ -40,16 +44,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = cut_lineage(edges.filter("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    gathered = (lambda df: df.coalesce(1)) if edges.count() <= FEW_LINKS else (lambda df: df)
     state = None
     while True:
-        both = edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        edges = cut_lineage(both.join(_lowest_neighbour(both), "a").filter("b > a")
-                            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
-        low = _lowest_neighbour(edges)
+        edges = gathered(edges)
+        both = gathered(edges.unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))))
+        edges = gathered(cut_lineage(both.join(gathered(_lowest_neighbour(both)), "a").filter("b > a")
+                            .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()))
+        low = gathered(_lowest_neighbour(edges))
         joined = edges.join(low, "a")
-        edges = stored(joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
-                            .unionAll(low.select("a", F.col("low").alias("b")))
-                            .filter("a <> b").distinct())
+        edges = stored(gathered(joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
+                                .unionAll(low.select("a", F.col("low").alias("b")))
+                                .filter("a <> b")).distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
             break

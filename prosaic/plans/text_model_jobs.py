@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from prosaic.functions import text as tx
 from prosaic.operators import dfm, embed, kendall
 from prosaic.operators import lasso as ls
-from prosaic.operators import lexicon as lx
 from prosaic.operators import textmodel as tm
+from prosaic.operators.checked_join import checked_join
+from prosaic.operators.sentiment import valence_sentiment
 from prosaic.plans import common as c
 from prosaic.session import cut_lineage, new_folder
 from prosaic.sources.files import course_ratings_features
@@ -21,9 +23,9 @@ from prosaic.sources.tables import read_table
 SEED = 42
 
 
-def _terms(spark, root, text: str = "text"):
-    """1- and 2-grams of letter tokens without stop words (case-insensitive)."""
-    return dfm.ngram_terms(F.col(text), (1, 2), c.stop_words(spark, root), letters_only=True)
+def _terms(spark, root, text: str = "text", stop_words: bool = False):
+    """1- and 2-grams of letter tokens (case-insensitive), without stop words unless ``stop_words``."""
+    return dfm.ngram_terms(F.col(text), (1, 2), [] if stop_words else c.stop_words(spark, root), letters_only=True)
 
 
 def _acc_row(pred: DataFrame, labels: DataFrame, id_col: str, label: str) -> DataFrame:
@@ -51,7 +53,7 @@ def coefficient_table(spark: SparkSession, root: str, seed: int = SEED) -> DataF
     """Non-zero coefficients of the stars model rounded half-even to 3 decimals, with mean frequency."""
     docs, train, test, run = stars_run(spark, root, seed)
     freq = run.vocab.select("term", (F.col("total") / F.lit(run.n_train)).alias("freq"))
-    out = run.coefs.join(freq, "term").select("term", F.bround("coef", 3).alias("coef"), "freq")
+    out = checked_join(run.coefs, freq, "term", "mean count").select("term", F.bround("coef", 3).alias("coef"), "freq")
     return out.filter(F.col("coef") != 0)
 
 
@@ -147,7 +149,7 @@ def course_phrase_features(spark: SparkSession, root: str, min_share: float = 0.
 def course_rating_time_transfer(spark: SparkSession, root: str) -> DataFrame:
     """Course-rating stars from comment n-grams: train before 2012, test 2012 and later."""
     train, test = _ratings_by_time(spark, root)
-    terms = _terms(spark, root, "comments")
+    terms = _terms(spark, root, "comments", stop_words=True)
     run = tm.train_text_lasso(train, "rating_id", terms, "student_star")
     pred = tm.predict_text(run, test, "rating_id", terms)
     acc = _acc_row(pred, test, "rating_id", "student_star")
@@ -196,12 +198,12 @@ def _vector_design(spark, root, docs: DataFrame, id_col: str, text: str, k: int
 
 
 def _fit_predict_design(train_design: DataFrame, test_design: DataFrame, id_col: str, p: int,
-                        labels: DataFrame, label: str) -> tuple[DataFrame, ls.LassoFit]:
-    """Lasso on prepared (id, idx, val) rows; returns (id, pred) of the test rows."""
+                        labels: DataFrame, label: str, rule: str = "1se") -> tuple[DataFrame, ls.LassoFit]:
+    """Lasso on prepared (id, idx, val) rows, at the lambda that ``rule`` picks; returns (id, pred) of the test rows."""
     spark = train_design.sparkSession
     d = tm.folds(train_design.join(labels.select(id_col, F.col(label).alias("y")), id_col), id_col)
     fit, lo, hi = tm.fit_lasso_design(d, p)
-    b0, b = fit.coef("1se")
+    b0, b = fit.coef(rule)
     coef = spark.createDataFrame([(int(i), float(b[i])) for i in range(p)], "i int, coef double")
     ex = test_design.select(id_col, F.posexplode(F.arrays_zip("idx", "val")).alias("pos", "z")) \
         .select(id_col, F.col("z.idx").alias("i"), F.col("z.val").alias("v"))
@@ -212,8 +214,8 @@ def _fit_predict_design(train_design: DataFrame, test_design: DataFrame, id_col:
     return pred, fit
 
 
-def _ngram_design(spark, root, train, test, id_col, text, min_share=0.01):
-    terms = _terms(spark, root, text)
+def _ngram_design(spark, root, train, test, id_col, text, min_share=0.01, stop_words=False):
+    terms = _terms(spark, root, text, stop_words)
     counts_tr = dfm.term_counts(train, id_col, terms)
     vocab = dfm.vocabulary(counts_tr, id_col, F.lit(train.count()), min_share).cache()
     p = vocab.count()
@@ -257,30 +259,29 @@ def review_combined_model(spark: SparkSession, root: str, seed: int = SEED) -> D
 
 
 def complaint_feature_benchmark(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    """Disputed credit-reporting complaints: rank accuracy of five feature sets."""
+    """Disputed credit-reporting complaints: rank accuracy of five feature sets.
+
+    N-grams, word vectors and both go through a lasso at the lambda of the
+    lowest cross-validation error. Word count and sentiment predict as they are.
+    """
     comp = c.complaints(spark, root).filter(
         (F.lower(F.trim("product")) == "credit reporting") & F.col("narrative").isNotNull() &
         F.col("disputed").isNotNull()).select("complaint_id", "disputed", F.col("narrative").alias("text"))
     train, test = tm.split_docs(comp, "complaint_id", seed)
-    ng_tr, ng_te, p = _ngram_design(spark, root, train, test, "complaint_id", "text")
+    ng_tr, ng_te, p = _ngram_design(spark, root, train, test, "complaint_id", "text", stop_words=True)
     vec, d = _vector_design(spark, root, comp, "complaint_id", "text")
     vec_tr, vec_te = vec.join(train, "complaint_id", "left_semi"), vec.join(test, "complaint_id", "left_semi")
-    wc = comp.select("complaint_id", F.array(F.lit(0)).alias("idx"),
-                     F.array(tx.count_letter_runs(F.col("text")).cast("double")).alias("val"))
-    net = lx.polarity_net(comp, "complaint_id", F.col("text"), c.lexicons(spark, root)).select(
-        "complaint_id", F.array(F.lit(0)).alias("idx"), F.array(F.coalesce("net", F.lit(0.0))).alias("val"))
-    sets = {"ngrams": (ng_tr, ng_te, p), "vectors": (vec_tr, vec_te, d),
-            "ngrams_vectors": (_concat_designs(ng_tr, vec_tr, "complaint_id", p),
-                               _concat_designs(ng_te, vec_te, "complaint_id", p), p + d),
-            "word_count": (wc.join(train, "complaint_id", "left_semi"), wc.join(test, "complaint_id", "left_semi"), 1),
-            "sentiment": (net.join(train, "complaint_id", "left_semi"), net.join(test, "complaint_id", "left_semi"), 1)}
-    rows = None
-    for name, (tr, te, width) in sets.items():
-        pred, _ = _fit_predict_design(tr, te, "complaint_id", width, comp, "disputed")
-        acc = _acc_row(pred, comp, "complaint_id", "disputed").select(
-            F.lit(name).alias("feature_set"), "acc", "lower", "upper")
-        rows = acc if rows is None else rows.unionByName(acc)
-    return rows
+    fitted = {"ngrams": (ng_tr, ng_te, p), "vectors": (vec_tr, vec_te, d),
+              "ngrams_vectors": (_concat_designs(ng_tr, vec_tr, "complaint_id", p),
+                                 _concat_designs(ng_te, vec_te, "complaint_id", p), p + d)}
+    predictions = {name: _fit_predict_design(tr, te, "complaint_id", width, comp, "disputed", "min")[0]
+                   for name, (tr, te, width) in fitted.items()}
+    predictions["word_count"] = test.select("complaint_id", tx.count_letter_runs(F.col("text")).alias("pred"))
+    _, sentiment = valence_sentiment(test, "complaint_id", F.col("text"), c.lexicons(spark, root))
+    predictions["sentiment"] = sentiment.select("complaint_id", F.col("sentiment").alias("pred"))
+    rows = [_acc_row(pred, comp, "complaint_id", "disputed").select(F.lit(name).alias("feature_set"), "acc", "lower", "upper")
+            for name, pred in predictions.items()]
+    return reduce(DataFrame.unionByName, rows)
 
 
 def double_selection_effect(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:

@@ -80,10 +80,13 @@ def fit_probability(savings: np.ndarray, good: np.ndarray) -> tuple[float, float
     target = np.where(good == 1, (n_good + 1) / (n_good + 2), 1 / (len(good) - n_good + 2))
     x = np.stack([np.ones(len(good)), _bent(savings)], axis=1)
     fit = np.array([np.log((n_good + 1) / (len(good) - n_good + 1)), 0.0])
-    for _ in range(50):
+    loss = lambda w: np.sum(np.logaddexp(0, x @ w) - target * (x @ w)) + 5e-4 * w @ w
+    for _ in range(100):
         p = 1 / (1 + np.exp(-x @ fit))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (target - p))
-        fit = fit + np.clip(step, -5, 5)
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), x.T @ (target - p) - 1e-3 * fit)
+        while loss(fit + step) > loss(fit) and np.abs(step).max() > 1e-9:  # too far: classes that are apart make long steps
+            step = step / 2
+        fit = fit + step
         if np.abs(step).max() < 1e-9:
             break
     return float(fit[0]), max(0.0, float(fit[1]))

@@ -88,6 +88,14 @@ def test_compression_tells_held_out_texts_apart(spark):
     assert {r.score for r in compression_quality.quality_scores(frame(spark, docs), labels.limit(0)).collect()} == {0.5}
 
 
+def test_probability_of_few_texts_that_are_well_apart():
+    savings = np.array([-0.157, -0.078, -0.068, -0.045, -0.029] + [0.056, 0.067, 0.088, 0.097] * 23)
+    base, slope = compression_quality.fit_probability(savings, (savings > 0).astype(int))
+    p = 1 / (1 + np.exp(-(base + slope * compression_quality._bent(savings))))
+    assert p[savings < 0].max() < 0.5 and p[savings > 0].min() > 0.9
+    assert compression_quality.fit_probability(np.zeros(0), np.zeros(0, int)) == (0.0, 0.0)
+
+
 def test_score_depends_on_the_whole_text():
     import pyarrow as pa
 

@@ -18,7 +18,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prosaic.llm import (near_duplicates, page_text, quality_rules, repeated_passages, repeated_strings, secret_scan,
+from prosaic.llm import (components, near_duplicates, page_text, quality_rules, repeated_passages, repeated_strings, secret_scan,
                          sequence_packing, source_mixing, token_counts, vector_search)
 from prosaic.llm.components import connected_components
 from prosaic.llm.text_hashing import shingle_hashes, word_hashes
@@ -107,7 +107,29 @@ def test_links_within_a_large_group_of_edited_copies(spark, n, edits):
     assert [got[i] for i in range(n)] == want.tolist() and linked.sum() > n
 
 
-def test_components_of_chains_and_stars(spark):
+def test_components_of_random_links():
+    rng = np.random.default_rng(3)
+    for nodes in (2, 50, 2000):
+        a, b = rng.permutation(nodes * 3)[:nodes].astype(np.int64), rng.integers(-nodes, nodes, nodes)
+        below = {int(x): int(x) for x in np.concatenate([a, b])}
+        changed = True
+        while changed:
+            changed = False
+            for x, y in zip(a.tolist(), b.tolist()):
+                low = min(below[x], below[y])
+                changed |= below[x] != low or below[y] != low
+                below[x] = below[y] = low
+        found, low = components.lowest_reachable(a, b)
+        assert dict(zip(found.tolist(), low.tolist())) == below
+
+
+def test_components_of_no_links(spark):
+    assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+@pytest.mark.parametrize("links_in_task", [components.LINKS_IN_TASK, 0])
+def test_components_of_chains_and_stars(spark, monkeypatch, links_in_task):
+    monkeypatch.setattr(components, "LINKS_IN_TASK", links_in_task)
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (3, 2)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 160), 100)}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,6 +168,32 @@ def univariate_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def sentiment_lexicon_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """How well two polarity lexicons rank reviews by stars, by counted words and by sentiment that heeds grammar.
+
+    Scores are rounded to 9 decimals, so that equal ones tie whatever the order of their sums.
+    """
+    reviews, lexicons, text = c.reviews_with_text(spark, root), c.lexicons(spark, root), F.col("text")
+    tone = lx.entries(lexicons, "tone_fin").filter(F.col("category").isin("positive", "negative"))
+    signed = F.when(F.col("category") == "positive", F.col("n")).otherwise(-F.col("n"))
+    tone_words = lx.category_table(reviews, "review_id", text, tone).groupBy("review_id").agg(
+        (F.sum(signed) / F.first("words")).alias("score"))
+    tone_weights = sm.pattern_weights(reviews, text, tone, {"positive": 1.0, "negative": -1.0})
+    scores = {
+        ("polarity_pm", "words"): lx.polarity_net(reviews, "review_id", text, lexicons).select("review_id", F.col("net").alias("score")),
+        ("polarity_pm", "grammar"): sm.valence_sentiment(reviews, "review_id", text, lexicons)[1].withColumnRenamed("sentiment", "score"),
+        ("tone_fin", "words"): tone_words,
+        ("tone_fin", "grammar"): sm.valence_sentiment(
+            reviews, "review_id", text, lexicons, weights=tone_weights)[1].withColumnRenamed("sentiment", "score"),
+    }
+    rows = []
+    for (lexicon, method), found in scores.items():
+        rated = found.join(reviews.select("review_id", "stars"), "review_id").select(F.round("score", 9).alias("score"), "stars")
+        rows.append(kendall.kendall_accuracy(rated, "score", "stars").select(
+            F.lit(lexicon).alias("lexicon"), F.lit(method).alias("method"), "n", "acc", "lower", "upper"))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def _univariate_sql() -> str:
     from prosaic.plans.vector_jobs import SEMANTIC_AXIS_SQL
     joy = category_counts_sql(DISTINCT_REVIEWS, "review_id", "text", "emotion_basic")

@@ -121,7 +121,7 @@ def coefficient_comparison(spark: SparkSession, root: str, seed: int = SEED) ->
                     F.coalesce("coef_high", F.lit(0.0)).alias("coef_high"))
 
 
-def _ratings_by_time(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def ratings_by_time(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Usable course ratings before 2012, and those of 2012 and later."""
     r = read_table(spark, root, "course_ratings").filter(
         F.col("comments").isNotNull() & F.col("student_star").isNotNull() & F.col("post_date").isNotNull())
@@ -135,7 +135,7 @@ def course_phrase_features(spark: SparkSession, root: str, min_share: float = 0.
     The vocabulary, terms in at least ``min_share`` of the ratings before
     2012, is stored; later ratings are expressed in it and never change it.
     """
-    older, newer = _ratings_by_time(spark, root)
+    older, newer = ratings_by_time(spark, root)
     rows = older.withColumn("part", F.lit("train")).unionByName(newer.withColumn("part", F.lit("test")))
     counts = dfm.feature_counts(rows.withColumn("_key", F.struct("rating_id", "part")), "_key", "comments", (1, 2),
                                 stop_words=c.stop_words(spark, root), contractions=True)
@@ -148,7 +148,7 @@ def course_phrase_features(spark: SparkSession, root: str, min_share: float = 0.
 
 def course_rating_time_transfer(spark: SparkSession, root: str) -> DataFrame:
     """Course-rating stars from comment n-grams: train before 2012, test 2012 and later."""
-    train, test = _ratings_by_time(spark, root)
+    train, test = ratings_by_time(spark, root)
     terms = _terms(spark, root, "comments", stop_words=True)
     run = tm.train_text_lasso(train, "rating_id", terms, "student_star")
     pred = tm.predict_text(run, test, "rating_id", terms)

@@ -12,7 +12,7 @@ from prosaic.operators import lexicon as lx
 from prosaic.operators import stats
 from prosaic.plans import common as c
 from prosaic.plans.common import DISTINCT_COMPLAINTS
-from prosaic.session import new_folder
+from prosaic.session import cut_lineage, new_folder
 from prosaic.sources.tables import read_table
 
 
@@ -106,10 +106,9 @@ DICTIONARY_CATEGORY_COUNTS_SQL = category_counts_sql(DISTINCT_COMPLAINTS, "compl
 
 def negative_tone_share(spark: SparkSession, root: str) -> DataFrame:
     """(complaint_id, product, disputed, share) of 'negative' tone words, words > 0."""
-    d = c.complaints(spark, root)
-    counts = lx.category_table(d, "complaint_id", F.col("narrative"), tone_dictionary(spark, root))
-    neg = counts.filter((F.col("category") == "negative") & (F.col("words") > 0))
-    return neg.join(d.select("complaint_id", "product", "disputed"), "complaint_id") \
+    counts = lx.category_table(c.complaints(spark, root), "complaint_id", F.col("narrative"), tone_dictionary(spark, root),
+                               keep=("product", "disputed"))
+    return counts.filter((F.col("category") == "negative") & (F.col("words") > 0)) \
         .select("complaint_id", "product", "disputed", "share")
 
 
@@ -133,7 +132,8 @@ SELECT product, n, mean, se, (row_number() OVER (ORDER BY mean DESC, product))::
 
 def median_split_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Negative-tone share cut at its exact median against 'disputed': counts and raw accuracy."""
-    s = negative_tone_share(spark, root).filter(F.col("disputed").isNotNull())
+    # two numbers a complaint, stored because the search for the median reads them several times
+    s = cut_lineage(negative_tone_share(spark, root).filter(F.col("disputed").isNotNull()).select("disputed", "share"))
     m = stats.exact_median(s, "share")
     pred = s.withColumn("pred", (F.col("share") > F.lit(m)).cast("int"))
     cells = pred.groupBy("disputed", "pred").agg(F.count(F.lit(1)).alias("n"))

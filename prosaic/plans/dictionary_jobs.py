@@ -88,9 +88,9 @@ def ols_one_regressor(spark: SparkSession, root: str) -> DataFrame:
 def feature_half_difference(spark: SparkSession, root: str) -> DataFrame:
     """Per emotion category: mean share in low- vs high-star reviews, se and Welch t."""
     r = c.reviews(spark, root).filter(F.col("text").isNotNull())
-    shares = lx.category_table(r, "review_id", F.col("text"), lx.entries(c.lexicons(spark, root), "emotion_basic")) \
-        .filter(F.col("words") > 0)
-    with_stars = shares.join(r.select("review_id", "stars"), "review_id")
+    shares = lx.category_table(r, "review_id", F.col("text"), lx.entries(c.lexicons(spark, root), "emotion_basic"),
+                               keep=("stars",))
+    with_stars = shares.filter(F.col("words") > 0)
     median = stats.exact_median(with_stars.select("review_id", "stars").distinct(), "stars")
     halves = with_stars.withColumn("half", F.when(F.col("stars") <= F.lit(median), "low").otherwise("high"))
     g = stats.mean_se(halves, ["category", "half"], "share")

@@ -29,7 +29,7 @@ GROUP BY review_id, term
 def review_ngram_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per review: 1- and 2-gram counts after stop-word removal (grams bridge stop words)."""
     terms = dfm.ngram_terms(F.col("text"), (1, 2), c.stop_words(spark, root))
-    return dfm.term_counts(c.reviews(spark, root), "review_id", terms)
+    return dfm.term_counts(c.reviews(spark, root), "review_id", terms, unique_ids=True)
 
 
 def ngram_sql(source: str, id_col: str, tokens_sql: str, ns=(1, 2)) -> str:

@@ -31,3 +31,16 @@ def test_map_terms_keeps_only_mapped_terms(spark):
     stems = spark.createDataFrame([("runs", "run"), ("ran", "ran")], "term string, stem string")
     got = sorted((r["doc"], r["stem"], r["n"]) for r in dfm.map_terms(counts, stems).collect())
     assert got == [(1, "ran", 1), (1, "run", 2)]
+
+
+def test_unique_documents_are_counted_without_grouping(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b"]), (2, []), (3, None), (4, ["é", "a", "é", "é"])], "id int, words array<string>")
+    counts = dfm.term_counts(docs, "id", F.col("words"), unique_ids=True)
+    assert sorted(map(tuple, counts.collect())) == [(1, "a", 1), (1, "b", 2), (4, "a", 1), (4, "é", 3)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and "Exchange" not in plan
+
+
+def test_documents_in_several_rows_are_added_up(spark):
+    docs = spark.createDataFrame([(1, ["a", "b"]), (1, ["a"])], "id int, words array<string>")
+    assert sorted(map(tuple, dfm.term_counts(docs, "id", F.col("words")).collect())) == [(1, "a", 2), (1, "b", 1)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prosaic.functions import text as tx
-from prosaic.functions.stem import stem_terms
+from prosaic.functions.stem import stem_tokens_udf
 from prosaic.operators import dfm
 from prosaic.plans import common as c
 from prosaic.plans.common import DISTINCT_REVIEWS, STOP_WORDS_SQL, letter_runs_sql, word_tokens_sql
@@ -88,12 +88,10 @@ def review_feature_matrix(spark: SparkSession, root: str, min_share: float = 0.0
     """Stemmed 1-gram counts without stop words, trimmed at ``min_share`` of reviews."""
     r = c.reviews(spark, root)
     toks = dfm.remove_terms(tx.word_tokens(F.col("text")), c.stop_words(spark, root))
-    counts = dfm.term_counts(r, "review_id", toks)
-    stems = stem_terms(counts.select("term").distinct(), "term")
-    stemmed = (dfm.map_terms(counts, stems, "term")
-               .groupBy("review_id", F.col("stem").alias("term")).agg(F.sum("n").alias("n")))
+    # a review's stems are counted within its row
+    stemmed = dfm.term_counts(r.select("review_id", stem_tokens_udf(toks).alias("stems")), "review_id", F.col("stems"), unique_ids=True)
     vocab = dfm.vocabulary(stemmed, "review_id", dfm.n_docs(r.select("review_id")), min_share)
-    return stemmed.join(vocab.select("term"), "term").select("review_id", "term", "n")
+    return dfm.map_terms(stemmed, vocab.select("term")).select("review_id", "term", "n")
 
 
 def match_test_vocabulary(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:

@@ -55,7 +55,7 @@ NGRAM_COUNTS_SQL = ngram_sql(DISTINCT_REVIEWS, "review_id", word_tokens_sql("tex
 def review_tfidf(spark: SparkSession, root: str) -> DataFrame:
     """Per review and term: n, document frequency and n * log10(N / df)."""
     r = c.reviews(spark, root)
-    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")))
+    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
     return dfm.tfidf(counts, "review_id", dfm.n_docs(r.select("review_id")))
 
 

@@ -149,7 +149,7 @@ def top_multiword_features(spark: SparkSession, root: str, k: int = 30) -> DataF
     """The k most frequent 2-grams by mean count per review."""
     r = c.reviews(spark, root)
     terms = dfm.ngram_terms(F.col("text"), (2,), c.stop_words(spark, root))
-    counts = dfm.term_counts(r, "review_id", terms)
+    counts = dfm.term_counts(r, "review_id", terms, unique_ids=True)
     stats = dfm.mean_frequency(counts, dfm.n_docs(r.select("review_id")))
     return dfm.top_terms(stats, "mean", k).select(F.col("rank").cast("int"), "term", "mean")
 

@@ -16,7 +16,7 @@ from prosaic.session import cut_lineage
 
 def review_token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per review and lower-cased word token: number of occurrences."""
-    return dfm.term_counts(c.reviews(spark, root), "review_id", tx.word_tokens(F.col("text")))
+    return dfm.term_counts(c.reviews(spark, root), "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
 
 
 TOKEN_COUNTS_SQL = f"""
@@ -70,7 +70,7 @@ SELECT review_id, term, t.n, df::BIGINT AS df, t.n * log10(n.n / df) AS tfidf FR
 def vocabulary_docfreq_trim(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Review vocabulary: terms in at least ``min_share`` of reviews, with df, total and idx."""
     r = c.reviews(spark, root)
-    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")))
+    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
     return dfm.vocabulary(counts, "review_id", dfm.n_docs(r.select("review_id")), min_share) \
         .select("term", "df", "total", F.col("idx").cast("int"))
 
@@ -98,9 +98,9 @@ def match_test_vocabulary(spark: SparkSession, root: str, min_share: float = 0.0
     """Held-out reviews (odd ids) in the vocabulary of the training reviews (even ids)."""
     r = c.reviews(spark, root)
     train, test = r.filter(F.col("review_id") % 2 == 0), r.filter(F.col("review_id") % 2 != 0)
-    train_counts = dfm.term_counts(train, "review_id", tx.word_tokens(F.col("text")))
+    train_counts = dfm.term_counts(train, "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
     vocab = dfm.vocabulary(train_counts, "review_id", dfm.n_docs(train.select("review_id")), min_share)
-    test_counts = dfm.term_counts(test, "review_id", tx.word_tokens(F.col("text")))
+    test_counts = dfm.term_counts(test, "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
     return dfm.match_vocabulary(test_counts, vocab).select(
         "review_id", "term", F.col("idx").cast("int"), "n")
 

@@ -17,7 +17,7 @@ from prosaic.sources.tables import read_tables
 
 def _mean_vectors(docs: DataFrame, id_col: str, text: str, vectors: DataFrame, freqs: DataFrame) -> DataFrame:
     """Frequency-weighted mean word vectors of the texts that have one."""
-    counts = dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)))
+    counts = dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)), unique_ids=True)
     found = embed.mean_vectors(docs, id_col, counts, vectors, freqs, embed.dimension(vectors))
     return found.filter(F.exists("vec", lambda x: x != 0))
 
@@ -54,7 +54,7 @@ def issue_similarity_profile(spark: SparkSession, root: str, issue: str = "Debt
     d = embed.dimension(vectors)
     complaints = c.complaints(spark, root)
     chosen = complaints.filter(F.col("sub_issue") == issue)
-    target = embed.pooled_mean_vector(dfm.term_counts(chosen, "complaint_id", tx.letter_runs(F.col("narrative"))), vectors, freqs, d)
+    target = embed.pooled_mean_vector(dfm.term_counts(chosen, "complaint_id", tx.letter_runs(F.col("narrative")), True), vectors, freqs, d)
     sims = embed.joint_similarity(complaint_vectors(spark, root), "complaint_id", target, d, trim=1)
     return stats.mean_se(sims.filter("sim is not null").join(complaints.select("complaint_id", "sub_issue"), "complaint_id"), ["sub_issue"], "sim")
 

@@ -17,7 +17,8 @@ DEFAULT_TARGET = "the food was delicious and the staff friendly"
 
 
 def _letter_counts(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    return dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)))
+    """Word counts of documents with one row each."""
+    return dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)), unique_ids=True)
 
 
 def _vectors(spark, root):
@@ -109,7 +110,7 @@ SELECT r.review_id, {cosine_sql("r.vec", "t.vec")} AS sim FROM r, t
 def bow_cosine_to_target(spark: SparkSession, root: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Cosine of each review's word counts to the target text's word counts."""
     r = c.reviews(spark, root)
-    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")))
+    counts = dfm.term_counts(r, "review_id", tx.word_tokens(F.col("text")), unique_ids=True)
     t = spark.createDataFrame([(0, target)], "tid long, text string")
     tcounts = dfm.term_counts(t, "tid", tx.word_tokens(F.col("text"))).select("term", F.col("n").alias("m"))
     tnorm = tcounts.select(F.sqrt(F.sum(F.col("m") * F.col("m")))).scalar()

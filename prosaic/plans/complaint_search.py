@@ -17,8 +17,7 @@ from prosaic.sources.tables import read_tables
 
 def _mean_vectors(docs: DataFrame, id_col: str, text: str, vectors: DataFrame, freqs: DataFrame) -> DataFrame:
     """Frequency-weighted mean word vectors of the texts that have one."""
-    counts = dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)), unique_ids=True)
-    found = embed.mean_vectors(docs, id_col, counts, vectors, freqs, embed.dimension(vectors))
+    found = embed.mean_vectors(docs, id_col, tx.letter_runs(text), vectors, freqs, embed.dimension(vectors))
     return found.filter(F.exists("vec", lambda x: x != 0))
 
 

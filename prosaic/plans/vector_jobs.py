@@ -16,27 +16,22 @@ from prosaic.sources.tables import read_table
 DEFAULT_TARGET = "the food was delicious and the staff friendly"
 
 
-def _letter_counts(docs: DataFrame, id_col: str, text: str) -> DataFrame:
-    """Word counts of documents with one row each."""
-    return dfm.term_counts(docs, id_col, tx.letter_runs(F.col(text)), unique_ids=True)
-
-
 def _vectors(spark, root):
     v = read_table(spark, root, "word_vectors")
     return v, embed.dimension(v)
 
 
-def doc_embedding_sum(spark: SparkSession, root: str) -> DataFrame:
-    """Per review: matching word occurrences and the sum of their vectors."""
+def doc_embedding_sum(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per review: matching word occurrences and the sum of their vectors; the review columns ``keep`` follow."""
     r = c.reviews(spark, root)
     v, d = _vectors(spark, root)
-    return embed.sum_vectors(r, "review_id", _letter_counts(r, "review_id", "text"), v, d)
+    return embed.sum_vectors(r, "review_id", tx.letter_runs("text"), v, d, keep)
 
 
 def review_mean_vectors(spark: SparkSession, root: str) -> DataFrame:
     r = c.reviews(spark, root)
     v, d = _vectors(spark, root)
-    return embed.mean_vectors(r, "review_id", _letter_counts(r, "review_id", "text"), v,
+    return embed.mean_vectors(r, "review_id", tx.letter_runs("text"), v,
                               read_table(spark, root, "word_freqs"), d)
 
 
@@ -61,7 +56,7 @@ def similarity_to_target(spark: SparkSession, root: str, target: str = DEFAULT_T
     v, d = _vectors(spark, root)
     freqs = read_table(spark, root, "word_freqs")
     t = spark.createDataFrame([(0, target)], "tid long, text string")
-    tvec = embed.mean_vectors(t, "tid", _letter_counts(t, "tid", "text"), v, freqs, d)
+    tvec = embed.mean_vectors(t, "tid", tx.letter_runs("text"), v, freqs, d)
     vecs = review_mean_vectors(spark, root)
     if trim:
         vecs = cut_lineage(vecs)
@@ -137,11 +132,11 @@ def _axis(spark, root, axis_name: str = "sentiment"):
     return embed.vector_literal(embed.axis_vector(pairs, v, d), "axis")
 
 
-def semantic_axis_scores(spark: SparkSession, root: str, axis_name: str = "sentiment") -> DataFrame:
-    """Per review: cosine of its summed word vector with the antonym-pair axis."""
+def semantic_axis_scores(spark: SparkSession, root: str, axis_name: str = "sentiment", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per review: cosine of its summed word vector with the antonym-pair axis; the review columns ``keep`` follow."""
     axis = _axis(spark, root, axis_name)
-    sums = doc_embedding_sum(spark, root)
-    return sums.select("review_id", embed.cosine(F.col("vec"), axis).alias("score"))
+    sums = doc_embedding_sum(spark, root, keep)
+    return sums.select("review_id", embed.cosine(F.col("vec"), axis).alias("score"), *keep)
 
 
 SEMANTIC_AXIS_SQL = f"""
@@ -161,8 +156,7 @@ SELECT r.review_id, {cosine_sql("r.vec", "ax.axis")} AS score FROM r, ax
 
 def axis_score_by_stars(spark: SparkSession, root: str) -> DataFrame:
     """Mean and standard error of the semantic-axis score per star level."""
-    s = semantic_axis_scores(spark, root).filter(F.col("score").isNotNull())
-    s = s.join(c.reviews(spark, root).select("review_id", "stars"), "review_id")
+    s = semantic_axis_scores(spark, root, keep=("stars",)).filter(F.col("score").isNotNull())
     return stats.mean_se(s, ["stars"], "score")
 
 
@@ -181,9 +175,9 @@ def dictionary_vector_similarity(spark: SparkSession, root: str, category: str =
         (F.col("category") == category) & ~F.col("term").endswith("*")).select("term").distinct()
     doc = terms.agg(F.array_join(F.sort_array(F.collect_list("term")), " ").alias("text")) \
         .withColumn("tid", F.lit(0))
-    cvec = embed.vector_literal(embed.mean_vectors(doc, "tid", _letter_counts(doc, "tid", "text"), v, freqs, d))
+    cvec = embed.vector_literal(embed.mean_vectors(doc, "tid", tx.letter_runs("text"), v, freqs, d))
     comp = c.complaints(spark, root)
-    vecs = embed.mean_vectors(comp, "complaint_id", _letter_counts(comp, "complaint_id", "narrative"), v, freqs, d)
+    vecs = embed.mean_vectors(comp, "complaint_id", tx.letter_runs("narrative"), v, freqs, d)
     return vecs.select("complaint_id", embed.cosine(F.col("vec"), cvec).alias("sim"))
 
 
@@ -202,12 +196,10 @@ def reference_group_similarity(spark: SparkSession, root: str, stars: float = 5.
     r = c.reviews(spark, root)
     v, d = _vectors(spark, root)
     freqs = read_table(spark, root, "word_freqs")
-    counts = _letter_counts(r, "review_id", "text")
-    group = counts.join(r.filter(F.col("stars") == stars).select("review_id"), "review_id", "left_semi")
+    group = dfm.term_counts(r.filter(F.col("stars") == stars), "review_id", tx.letter_runs("text"), unique_ids=True)
     ref = embed.vector_literal(embed.pooled_mean_vector(group, v, freqs, d))
-    vecs = embed.mean_vectors(r, "review_id", counts, v, freqs, d)
-    sims = vecs.select("review_id", embed.cosine(F.col("vec"), ref).alias("sim")).filter(F.col("sim").isNotNull())
-    sims = sims.join(r.select("review_id", "stars"), "review_id")
+    vecs = embed.mean_vectors(r, "review_id", tx.letter_runs("text"), v, freqs, d, keep=("stars",))
+    sims = vecs.select("stars", embed.cosine(F.col("vec"), ref).alias("sim")).filter(F.col("sim").isNotNull())
     return stats.mean_se(sims, ["stars"], "sim")
 
 
@@ -220,7 +212,7 @@ def most_similar_to_funniest(spark: SparkSession, root: str, k: int = 10) -> Dat
     v, d = _vectors(spark, root)
     one = r.filter(F.col("review_id") == target_id).select("review_id", "text")
     tvec = embed.vector_literal(embed.mean_vectors(
-        one, "review_id", _letter_counts(one, "review_id", "text"), v, read_table(spark, root, "word_freqs"), d))
+        one, "review_id", tx.letter_runs("text"), v, read_table(spark, root, "word_freqs"), d))
     vecs = review_mean_vectors(spark, root)
     sims = vecs.filter(F.col("review_id") != target_id).select(
         "review_id", embed.cosine(F.col("vec"), tvec).alias("sim")).filter(F.col("sim").isNotNull())

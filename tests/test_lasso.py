@@ -89,3 +89,21 @@ def test_ols_from_moments_matches_numpy(data):
     design = np.column_stack([np.ones(len(y)), x])
     coef, *_ = np.linalg.lstsq(design, y, rcond=None)
     assert res["coef"] == pytest.approx(coef, abs=1e-9)
+
+
+def test_path_with_nearly_as_many_features_as_rows():
+    """Many features change sign together here; dropping them one at a time took twice the steps."""
+    rng = np.random.default_rng(3)
+    x = rng.poisson(0.3, size=(330, 300)) * 1.0
+    y = (rng.random(330) < 0.3) * 1.0
+    s = ls.standardise(moments(x, y))
+    steps, solve = [], np.linalg.solve
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(np.linalg, "solve", lambda a, b: steps.append(1) or solve(a, b))
+        lambdas = ls.lambda_sequence(s, 330, 300, 40, 0.01)
+        betas = ls.cd_path(s, lambdas)
+    for lam, b in zip(lambdas, betas.T):
+        grad = s.cov @ b - s.cxy
+        assert np.abs(grad).max() <= lam * (1 + 1e-6)
+        assert grad[b != 0] == pytest.approx(-lam * np.sign(b[b != 0]), abs=1e-8)
+    assert len(steps) < 240

@@ -29,9 +29,9 @@ FROM (SELECT DISTINCT lexicon, lower(trim(term)) AS term, category FROM lexicon_
 """
 
 
-def polarity_net_score(spark: SparkSession, root: str) -> DataFrame:
-    """Per review: positive and negative polarity words, words and net share."""
-    return lx.polarity_net(c.reviews(spark, root), "review_id", F.col("text"), c.lexicons(spark, root))
+def polarity_net_score(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per review: positive and negative polarity words, words and net share; the review columns ``keep`` follow."""
+    return lx.polarity_net(c.reviews(spark, root), "review_id", F.col("text"), c.lexicons(spark, root), keep=keep)
 
 
 POLARITY_NET_SQL = f"""
@@ -48,8 +48,7 @@ FROM r LEFT JOIN h USING (review_id)
 
 
 def net_with_stars(spark: SparkSession, root: str) -> DataFrame:
-    net = polarity_net_score(spark, root)
-    return net.join(c.reviews(spark, root).select("review_id", "stars"), "review_id")
+    return polarity_net_score(spark, root, keep=("stars",))
 
 
 def kendall_accuracy(spark: SparkSession, root: str) -> DataFrame:
@@ -137,29 +136,28 @@ def social_media_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Long table (review_id, score, value) of one-number text scores of every distinct review.
+    """Long table (review_id, stars, score, value) of one-number text scores of every distinct review.
 
     net: polarity net share; words: letter runs; axis: semantic-axis cosine;
     joy: share of words in the emotion_basic 'joy' category.
     """
     from prosaic.plans import vector_jobs as vj
     reviews = c.reviews(spark, root)
-    net = polarity_net_score(spark, root).select(
-        "review_id", F.struct(F.lit("net").alias("score"), F.col("net").alias("value")).alias("a"),
+    net = polarity_net_score(spark, root, keep=("stars",)).select(
+        "review_id", "stars", F.struct(F.lit("net").alias("score"), F.col("net").alias("value")).alias("a"),
         F.struct(F.lit("words").alias("score"), F.col("words").cast("double").alias("value")).alias("b"))
-    net = net.select("review_id", F.explode(F.array("a", "b")).alias("s")).select("review_id", "s.*")
-    axis = vj.semantic_axis_scores(spark, root).select("review_id", F.lit("axis").alias("score"),
-                                                       F.col("score").alias("value"))
+    net = net.select("review_id", "stars", F.explode(F.array("a", "b")).alias("s")).select("review_id", "stars", "s.*")
+    axis = vj.semantic_axis_scores(spark, root, keep=("stars",)).select("review_id", "stars", F.lit("axis").alias("score"),
+                                                                        F.col("score").alias("value"))
     emotions = lx.entries(c.lexicons(spark, root), "emotion_basic")
-    joy = lx.category_table(reviews, "review_id", F.col("text"), emotions).filter(F.col("category") == "joy") \
-        .select("review_id", F.lit("joy").alias("score"), F.col("share").alias("value"))
+    joy = lx.category_table(reviews, "review_id", F.col("text"), emotions, keep=("stars",)).filter(F.col("category") == "joy") \
+        .select("review_id", "stars", F.lit("joy").alias("score"), F.col("share").alias("value"))
     return net.unionByName(axis).unionByName(joy)
 
 
 def univariate_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Kendall accuracy against stars of each one-number score, over reviews where it is defined."""
-    scores = review_scores(spark, root).filter(F.col("value").isNotNull()) \
-        .join(c.reviews(spark, root).select("review_id", "stars"), "review_id").cache()
+    scores = review_scores(spark, root).filter(F.col("value").isNotNull()).select("score", "value", "stars").cache()
     out = None
     for name in ("net", "words", "axis", "joy"):
         acc = kendall.kendall_accuracy(scores.filter(F.col("score") == name), "value", "stars") \
@@ -176,19 +174,20 @@ def sentiment_lexicon_benchmark(spark: SparkSession, root: str) -> DataFrame:
     reviews, lexicons, text = c.reviews_with_text(spark, root), c.lexicons(spark, root), F.col("text")
     tone = lx.entries(lexicons, "tone_fin").filter(F.col("category").isin("positive", "negative"))
     signed = F.when(F.col("category") == "positive", F.col("n")).otherwise(-F.col("n"))
-    tone_words = lx.category_table(reviews, "review_id", text, tone).groupBy("review_id").agg(
-        (F.sum(signed) / F.first("words")).alias("score"))
+    tone_words = lx.category_table(reviews, "review_id", text, tone, keep=("stars",)).groupBy("review_id").agg(
+        (F.sum(signed) / F.first("words")).alias("score"), F.first("stars").alias("stars"))
     tone_weights = sm.pattern_weights(reviews, text, tone, {"positive": 1.0, "negative": -1.0})
     scores = {
-        ("polarity_pm", "words"): lx.polarity_net(reviews, "review_id", text, lexicons).select("review_id", F.col("net").alias("score")),
-        ("polarity_pm", "grammar"): sm.valence_sentiment(reviews, "review_id", text, lexicons)[1].withColumnRenamed("sentiment", "score"),
+        ("polarity_pm", "words"): lx.polarity_net(reviews, "review_id", text, lexicons, keep=("stars",)).withColumnRenamed("net", "score"),
+        ("polarity_pm", "grammar"): sm.valence_sentiment(
+            reviews, "review_id", text, lexicons, keep=("stars",))[1].withColumnRenamed("sentiment", "score"),
         ("tone_fin", "words"): tone_words,
         ("tone_fin", "grammar"): sm.valence_sentiment(
-            reviews, "review_id", text, lexicons, weights=tone_weights)[1].withColumnRenamed("sentiment", "score"),
+            reviews, "review_id", text, lexicons, weights=tone_weights, keep=("stars",))[1].withColumnRenamed("sentiment", "score"),
     }
     rows = []
     for (lexicon, method), found in scores.items():
-        rated = found.join(reviews.select("review_id", "stars"), "review_id").select(F.round("score", 9).alias("score"), "stars")
+        rated = found.select(F.round("score", 9).alias("score"), "stars")
         rows.append(kendall.kendall_accuracy(rated, "score", "stars").select(
             F.lit(lexicon).alias("lexicon"), F.lit(method).alias("method"), "n", "acc", "lower", "upper"))
     return reduce(DataFrame.unionByName, rows)

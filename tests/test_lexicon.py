@@ -17,3 +17,13 @@ def test_categories_are_counted_without_joins(spark):
     assert {(r.id, r.n, r.words, r.share) for r in table.filter("id > 1").collect()} == {(2, 0, 0, None), (3, 0, 0, None)}
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
+
+
+def test_polarity_is_counted_within_its_text(spark):
+    docs = spark.createDataFrame([(1, "Good, good and bad food", 5.0), (2, None, 4.0), (3, "123", None)], "id int, text string, stars double")
+    words = spark.createDataFrame([("pm", " Good", "p", 1.0), ("pm", "bad", "n", -0.5), ("pm", "foo*", "p", 1.0), ("pm", "and", "x", 0.0), ("pm", "food", "x", None)],
+                                  "lexicon string, term string, category string, weight double")
+    table = lx.polarity_net(docs, "id", F.col("text"), words, "pm", keep=("stars",))
+    assert sorted(map(tuple, table.collect())) == [(1, 2, 1, 5, 0.2, 5.0), (2, 0, 0, 0, None, 4.0), (3, 0, 0, 0, None, None)]
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
